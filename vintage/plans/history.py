@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from vintage.operators import observations as obs
 from vintage.operators import scd2
 from vintage.session import new_run_dir
-from vintage.sources.history_store import HistoryStore
-from vintage.sources.store import TableStore
+from vintage.sources.history_store import HistoryStore, from_micros, as_utc
+from vintage.sources.store import TableStore, list_children
 from vintage.sources.tables import Tables
 
 VERSION_ID = "_version_us"
@@ -49,7 +49,9 @@ def stage_snapshots(lines: DataFrame, tables: TableStore) -> tuple[DataFrame, li
     Returns the stored snapshots and the sorted list of versions (one per publication)."""
     snaps = obs.snapshot(lines).withColumn(VERSION_ID, F.unix_micros("version"))
     stored = tables.write(snaps, "observation_snapshots", partition_by=[VERSION_ID])
-    versions = [r[0] for r in stored.select("version").distinct().orderBy("version").collect()]
+    # The versions are the partition folders of the stored snapshots; no job is needed.
+    folders = list_children(tables.spark, tables.latest_path("observation_snapshots"))
+    versions = sorted(from_micros(int(f.split("=", 1)[1])) for f in folders if f.startswith(f"{VERSION_ID}="))
     return stored, versions
 
 
@@ -57,7 +59,7 @@ def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.
     """Apply snapshots in ascending version order onto the stored history, committing a new
     state after each version. Versions already applied are skipped."""
     history, applied = store.load()
-    for v in sorted(versions):
+    for v in sorted(as_utc(x) for x in versions):
         micros = F.unix_micros(F.lit(v).cast("timestamp"))
         snap = snapshots.filter(F.col(VERSION_ID) == micros).drop(VERSION_ID, "version")
         nxt = scd2.apply_snapshot(history, snap, v, obs.KEY, obs.TRACKED, applied)

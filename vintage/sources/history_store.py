@@ -29,6 +29,24 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def to_micros(v: dt.datetime) -> int:
+    aware = v if v.tzinfo is not None else v.astimezone()
+    delta = aware - _EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def from_micros(us: int) -> dt.datetime:
+    return _EPOCH + dt.timedelta(microseconds=us)
+
+
+def as_utc(v: dt.datetime) -> dt.datetime:
+    """A version as an aware UTC datetime; naive values are local times, as Spark returns them."""
+    return from_micros(to_micros(v))
+
+
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = HISTORY_SCHEMA):
         self.spark = spark
@@ -59,8 +77,17 @@ class HistoryStore:
         rows = self.spark.read.schema(with_flag).parquet(f"{base}/rows")
         if open_only:
             rows = rows.filter(F.col("is_open"))
-        versions = [r[0] for r in self.spark.read.parquet(f"{base}/versions").orderBy("version").collect()]
-        return rows.drop("is_open").select(*self.schema.fieldNames()), versions
+        return rows.drop("is_open").select(*self.schema.fieldNames()), self._read_versions(base)
+
+    def _read_versions(self, base: str) -> list[dt.datetime]:
+        """Applied versions, kept as one small text file of epoch microseconds per state."""
+        fs, path = _fs(self.spark, f"{base}/_VERSIONS")
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return [from_micros(int(x)) for x in text.split()]
 
     def commit(self, history: DataFrame, versions: list[dt.datetime]) -> DataFrame:
         """Write ``history`` as the next state and return a scan of it."""
@@ -68,9 +95,10 @@ class HistoryStore:
         (history.select(*self.schema.fieldNames())
          .withColumn("is_open", F.col(END).isNull())
          .write.mode("errorifexists").partitionBy("is_open").parquet(f"{base}/rows"))
-        vschema = T.StructType([T.StructField("version", self.schema[END].dataType)])
-        self.spark.createDataFrame([(v,) for v in sorted(set(versions))], vschema) \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{base}/versions")
+        fs, vpath = _fs(self.spark, f"{base}/_VERSIONS")
+        out = fs.create(vpath, False)
+        out.write(bytearray("\n".join(str(to_micros(v)) for v in sorted(set(versions))).encode("utf-8")))
+        out.close()
         fs, marker = _fs(self.spark, f"{base}/_COMMITTED")
         fs.create(marker, False).close()
         return self.load()[0]
