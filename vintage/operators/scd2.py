@@ -47,9 +47,19 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, version, keys: Seque
     """The next history after applying ``snapshot`` (one row per key) at ``version``.
     No guards; see ``apply_snapshot``."""
     cols = [*keys, *tracked]
+    closed = history.filter(F.col(END).isNotNull()).select(*cols, START, END)
+    return closed.unionByName(merge_open_rows(current_rows(history), snapshot, version, keys, tracked))
+
+
+def merge_open_rows(open_rows: DataFrame, snapshot: DataFrame, version, keys: Sequence[str],
+                    tracked: Sequence[str]) -> DataFrame:
+    """The rows a snapshot at ``version`` changes: the open rows it closes (with their end)
+    and the open rows after it (kept, revised or new). Closed history is not touched, so a
+    store can append the newly closed rows and replace only the open ones."""
+    cols = [*keys, *tracked]
+    history = open_rows
     v = F.lit(version).cast(history.schema[START].dataType)
-    closed = history.filter(F.col(END).isNotNull())
-    opened = current_rows(history).select(*cols, START).withColumn("_o", F.lit(True)).alias("o")
+    opened = history.select(*cols, START).withColumn("_o", F.lit(True)).alias("o")
     # Rows per key, computed on the partitioning and order the join needs anyway, so the
     # repeated-key guard costs no extra shuffle or job.
     per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
@@ -79,10 +89,19 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, version, keys: Seque
         .when(in_o, F.array(close_old))
         .otherwise(F.array(open_new))
     )
-    merged = joined.select(*key_cols, F.explode(out_rows).alias("_r")).select(
+    return joined.select(*key_cols, F.explode(out_rows).alias("_r")).select(
         *keys, *[F.col(f"_r.{c}").alias(c) for c in tracked], F.col(f"_r.{START}").alias(START),
         F.col(f"_r.{END}").alias(END))
-    return closed.select(*cols, START, END).unionByName(merged)
+
+
+def check_version(version, applied_versions: Sequence) -> bool:
+    """``True`` when ``version`` was already applied (a replay, which changes nothing);
+    raises when it is below the latest applied version without having been applied."""
+    if version in applied_versions:
+        return True
+    if applied_versions and version < max(applied_versions):
+        raise VersionOrderError(f"version {version} is not above the latest applied version {max(applied_versions)}")
+    return False
 
 
 def apply_snapshot(history: DataFrame, snapshot: DataFrame, version, keys: Sequence[str],
@@ -94,12 +113,8 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, version, keys: Seque
     Rejects a version that is not above every applied one here, and a snapshot with a
     repeated key when the merge runs. ``applied_versions`` is the small list of versions
     already in the history."""
-    if applied_versions:
-        latest = max(applied_versions)
-        if version in applied_versions:
-            return None
-        if version < latest:
-            raise VersionOrderError(f"version {version} is not above the latest applied version {latest}")
+    if check_version(version, applied_versions):
+        return None
     return merge_snapshot(history, snapshot, version, keys, tracked)
 
 

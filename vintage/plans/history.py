@@ -57,17 +57,20 @@ def stage_snapshots(lines: DataFrame, tables: TableStore) -> tuple[DataFrame, li
 
 def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.datetime]) -> DataFrame:
     """Apply snapshots in ascending version order onto the stored history, committing a new
-    state after each version. Versions already applied are skipped."""
-    history, applied = store.load()
+    state after each version. Each merge reads only the open rows; the store appends the rows
+    a version closes. Versions already applied are skipped."""
+    open_rows, applied = store.load(open_only=True)
+    history = None
     for v in sorted(as_utc(x) for x in versions):
         micros = F.unix_micros(F.lit(v).cast("timestamp"))
         snap = snapshots.filter(F.col(VERSION_ID) == micros).drop(VERSION_ID, "version")
-        nxt = scd2.apply_snapshot(history, snap, v, obs.KEY, obs.TRACKED, applied)
-        if nxt is None:
+        if scd2.check_version(v, applied):
             continue
+        changed = scd2.merge_open_rows(open_rows, snap, v, obs.KEY, obs.TRACKED)
         applied = [*applied, v]
-        history = store.commit(nxt, applied)
-    return history
+        history = store.commit_changes(changed, applied)
+        open_rows = store.load(open_only=True)[0]
+    return history if history is not None else store.load()[0]
 
 
 def refresh_history(spark: SparkSession, lines: DataFrame, root: str) -> HistoryRun:
