@@ -42,7 +42,7 @@ def lines_df(spark, rows, version=V1):
     return spark.createDataFrame(data, LINE_SCHEMA)
 
 
-# The twelve observation lines of the reference walk-through (values invented).
+# Twelve observation lines covering the cleaning rules and the three questions (values invented).
 OBSERVATION_ROWS = [
     ("PRS00000001  ", "2019", "Q01", "1.5", ""),
     ("PRS00000001", "2019", "Q02", "2.5", ""),
@@ -205,7 +205,7 @@ def test_overlap_count_detects_broken_history(spark):
     assert inv.keys_with_several_open == 1 and inv.overlapping_pairs == 1 and inv.empty_intervals == 1
 
 
-# Listing, payloads, reference tables ---------------------------------------------------------
+# Listing, payloads, code lists --------------------------------------------------------------
 
 INDEX_HTML = """<pre><A HREF="/pub/">[To Parent Directory]</A><br><br>
  3/6/2025  8:30 AM          102 <A HREF="/pub/pr.class">pr.class</A><br>

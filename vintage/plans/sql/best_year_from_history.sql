@@ -1,5 +1,5 @@
--- Best year per series computed straight from the open history rows, as the parity
--- reference of the stored best-year table. The yearly sum is exact (DECIMAL), NaN ranks
+-- Best year per series computed straight from the open history rows, as an independent
+-- check of the stored best-year table. The yearly sum is exact (DECIMAL), NaN ranks
 -- above every number, and the later year wins a tie.
 WITH quarterly AS (
   SELECT series_id, year, period, value

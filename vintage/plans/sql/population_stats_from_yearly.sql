@@ -1,5 +1,5 @@
 -- Mean and sample standard deviation of the yearly population over an inclusive range of
--- years, recomputed in SQL as the parity reference of the published statistics view.
+-- years, recomputed in SQL as an independent check of the published statistics view.
 SELECT
   CAST(MIN(year) AS INT) AS start_year,
   CAST(MAX(year) AS INT) AS end_year,
