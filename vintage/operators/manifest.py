@@ -69,6 +69,15 @@ def classify_changes(listing: DataFrame, manifest: DataFrame, source_name: str =
     return j.withColumn("change_type", kind)
 
 
+def content_changes(fingerprints: DataFrame, manifest: DataFrame, source_name: str = DIRECTORY_SOURCE) -> DataFrame:
+    """Adds ``content_changed``: TRUE when the object has no stored hash or the hash differs
+    (a left join of hashes on the object name; content itself is not shuffled)."""
+    stored = manifest_state(manifest, source_name).select("source_object", F.col("content_hash").alias("_stored_hash"))
+    return (fingerprints.join(stored, "source_object", "left")
+            .withColumn("content_changed", ~F.col("content_hash").eqNullSafe(F.col("_stored_hash")))
+            .drop("_stored_hash"))
+
+
 def change_summary(changes: DataFrame) -> DataFrame:
     return changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("objects"))
 

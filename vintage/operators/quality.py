@@ -90,3 +90,42 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     if dups:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in dups)
         raise DuplicateKeyError(f"{what}: repeated key {list(keys)}: {shown}")
+
+
+def clean_strings(df: DataFrame, cols: Sequence[str], upper: Sequence[str] = ()) -> DataFrame:
+    """Strip spaces and turn empty text into NULL on ``cols``; also upper-case ``upper``."""
+    from vintage.functions import clean_text, clean_upper
+    return df.withColumns({c: clean_upper(c) if c in upper else clean_text(c) for c in cols})
+
+
+def safe_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Trim and cast text columns to ``int``/``bigint``/``double``; malformed text becomes NULL.
+    Integers accept an optional sign and digits only."""
+    from vintage.functions import parse_double, parse_int
+    out = {}
+    for c, t in types.items():
+        if t in ("int", "integer"):
+            out[c] = parse_int(c)
+        elif t in ("bigint", "long"):
+            trimmed = F.trim(F.col(c))
+            out[c] = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+        elif t == "double":
+            out[c] = parse_double(c)
+        else:
+            out[c] = F.trim(F.col(c)).try_cast(t)
+    return df.withColumns(out)
+
+
+def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] | None = None) -> DataFrame:
+    """One row per key. Without ``prefer`` an arbitrary row survives (``dropDuplicates``);
+    with it, the first row in that order (``row_number == 1``), which is deterministic."""
+    if not prefer:
+        return df.dropDuplicates(list(keys))
+    from pyspark.sql.window import Window
+    w = Window.partitionBy(*keys).orderBy(*prefer)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def ordered_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending order on ``keys``, for presentation of small reports only."""
+    return df.orderBy(*keys)

@@ -13,11 +13,12 @@ from vintage.plans import directory as dirp
 from vintage.plans import gold as goldp
 from vintage.plans import history as hist
 from vintage.plans import observations as obsp
-from vintage.plans import population as popp
 from vintage.plans import reference as refp
+from vintage.plans.ingestion import API_OBJECT, ingest_population
 from vintage.session import new_run_dir
 from vintage.sources.landing import land_files
-from vintage.sources.store import TableStore
+from vintage.sources.payloads import fingerprint_content, read_json_records
+from vintage.sources.store import TableStore, path_exists
 from vintage.sources.tables import Tables
 
 
@@ -73,15 +74,12 @@ def ingest_directory(spark: SparkSession, pages: DataFrame, manifest: DataFrame,
     store = TableStore(spark, root)
     changes = store.write(changes, "changes")
 
-    stored_hash = mf.manifest_state(manifest, mf.DIRECTORY_SOURCE).select("source_object",
-                                                                            F.col("content_hash").alias("_stored"))
     candidates = changes.filter(F.col("change_type").isin(mf.FETCH_TYPES)).select("source_object", "change_type")
-    fetched = (candidates.join(downloads.select("source_object", "content"), "source_object")
-               .withColumn("content_hash", F.sha2(F.col("content"), 256))
-               .withColumn("content_size", F.octet_length("content").cast("bigint"))
-               .join(stored_hash, "source_object", "left"))
+    fetched = mf.content_changes(
+        fingerprint_content(candidates.join(downloads.select("source_object", "content"), "source_object")),
+        manifest)
     # Reactivated objects always land; others land when their hash is new.
-    must_land = (F.col("change_type") != "changed_candidate") | ~F.col("content_hash").eqNullSafe(F.col("_stored"))
+    must_land = (F.col("change_type") != "changed_candidate") | F.col("content_changed")
     paths = mf.versioned_paths(fetched.filter(must_land), dirp.PX_LANDING_DIR, run_ts).select("source_object", "file_path")
     to_land = fetched.join(paths, "source_object", "left")
     to_land = store.write(to_land, "fetched")
@@ -93,6 +91,19 @@ def ingest_directory(spark: SparkSession, pages: DataFrame, manifest: DataFrame,
     return {"changes": changes, "landed": landed, "manifest": next_manifest}
 
 
+def load_bronze(spark: SparkSession, names: DataFrame, landing_root: str) -> dict[str, DataFrame]:
+    """One all-string DataFrame per active tabular object, read from its landed file and
+    registered as a temporary view under its bronze table name. The list of objects is
+    small metadata (one row per object); file content is read by the executors."""
+    from vintage.sources.tsv import read_tsv
+    tables = {}
+    for row in names.select("table_name", "volume_path").collect():
+        df = read_tsv(spark, [f"{landing_root.rstrip('/')}/{row.volume_path}"], root=landing_root)
+        df.createOrReplaceTempView(row.table_name)
+        tables[row.table_name] = df
+    return tables
+
+
 def refresh_all(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Bronze, silver, history, gold and views into ``root``; rerunning on the same root
     resumes the history from its last committed version and adds nothing for versions
@@ -109,7 +120,19 @@ def refresh_all(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
         objects.append(("silver", f"lookup_{name}", df))
     periods = store.write(ref.curate_periods(ref.clean_periods(t.periods())), "periods")
     series = store.write(refp.series(t), "series")
-    population = store.write(popp.curated_with_index(t.payloads()), "population")
+    # Population: ingest the API fetches (landing changed payloads), then read the version
+    # the manifest points at, so bronze follows the manifest rather than a fixed path.
+    api = ingest_population(spark, t.payloads(), t.manifest(), f"{root}/population_api")
+    landed_path = (mf.manifest_state(api["manifest"], mf.API_SOURCE, API_OBJECT)
+                   .select("volume_path").first()[0])
+    landed_file = f"{root}/population_api/landing/{landed_path}"
+    if landed_path and path_exists(spark, landed_file):
+        records = read_json_records(spark, [landed_file])
+    else:
+        # Nothing landed in this run: the stored version is the latest payload with data.
+        records = pop_ops.latest_records(t.payloads())
+    population = store.write(pop_ops.curate_population(pop_ops.clean_records(records), keep_index=True),
+                             "population")
     objects += [("silver", "periods", periods), ("silver", "series", series), ("silver", "population", population)]
 
     run = hist.refresh_history(spark, t.lines(), f"{root}/observations")

@@ -97,3 +97,29 @@ def parse_records(payloads: DataFrame) -> DataFrame:
         _int_text(F.col("r.Year"), "int").alias("year"),
         _int_text(F.col("r.Population"), "bigint").alias("population"),
     )
+
+
+def fingerprint_content(objects: DataFrame, content_col: str = "content",
+                        expected_size_col: str | None = None) -> DataFrame:
+    """Byte length and hex SHA-256 of binary content, per row. With ``expected_size_col``,
+    a row whose length differs from the expected size fails the job (a truncated download)."""
+    size = F.octet_length(F.col(content_col)).cast("bigint")
+    out = objects.withColumns({"content_size": size, "content_hash": F.sha2(F.col(content_col), 256)})
+    if expected_size_col is not None:
+        bad = F.col(expected_size_col).isNotNull() & (F.col("content_size") != F.col(expected_size_col))
+        msg = F.concat(F.lit("size differs from the listing for "), F.col("source_object").cast("string"))
+        out = out.filter(F.when(bad, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
+    return out
+
+
+def read_json_records(spark, paths: list[str]) -> DataFrame:
+    """Records of landed payload files: each file is one JSON document read whole, one row per
+    element of its ``data`` array, with ``_source_file`` naming the file."""
+    docs = spark.read.option("wholetext", True).text(paths).select(
+        F.col("_metadata.file_path").alias("_source_file"), F.col("value").alias("payload"))
+    parsed = F.from_json(F.col("payload"), RECORD_SCHEMA)
+    exploded = docs.select("_source_file", F.posexplode(parsed.getField("data")).alias("record_index", "r"))
+    return exploded.select(
+        "_source_file", F.col("record_index").cast("int").alias("record_index"),
+        F.col("r.Nation").alias("nation"), F.col("r.`Nation ID`").alias("nation_id"),
+        _int_text(F.col("r.Year"), "int").alias("year"), _int_text(F.col("r.Population"), "bigint").alias("population"))

@@ -27,6 +27,15 @@ CODE_LISTS = {
 }
 
 
+def with_lineage(df: DataFrame, source_object: str | None = None, source_file: str | None = None) -> DataFrame:
+    """Adds ``_source_object`` and ``_source_file``: the given names, or, when a file is not
+    named, the path of the file each row was read from."""
+    from pyspark.sql import functions as F
+    obj = F.lit(source_object) if source_object is not None else F.lit(None).cast("string")
+    path = F.lit(source_file) if source_file is not None else F.col("_metadata.file_path")
+    return df.withColumns({"_source_object": obj, "_source_file": path})
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
