@@ -307,3 +307,16 @@ def test_upsert_rejects_repeated_key_and_keeps_first_seen(spark):
     with pytest.raises(DuplicateKeyError):
         mf.upsert(target, updates.unionByName(updates))
     assert mf.upsert(target, updates.limit(0)).count() == 2
+
+
+def test_rule_counts_observed_during_write(spark, data_root, scratch):
+    from vintage.plans import observations as obs_plan
+    from vintage.sources.store import TableStore
+    folder = str(data_root / "odd")
+    store = TableStore(spark, scratch)
+    obs_plan.curate_observation_snapshots(spark, folder, store)
+    observed = {(r.rule, r.passed, r.failed) for r in store.read("observation_expectations").collect()}
+    per_version = obs_plan.observation_expectations_job(spark, folder)
+    totals = {(r.rule, r.passed, r.failed) for r in per_version.groupBy("rule")
+              .agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed")).collect()}
+    assert observed == totals

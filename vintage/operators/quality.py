@@ -129,3 +129,20 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] |
 def ordered_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ascending order on ``keys``, for presentation of small reports only."""
     return df.orderBy(*keys)
+
+
+def observe_rules(df: DataFrame, rules: Sequence[Rule], name: str):
+    """Attach pass counts of every rule to ``df`` as observed metrics: they are computed by
+    whatever action runs over ``df`` next (typically the write of the cleaned table), in
+    the same pass, with no extra job. Returns the observed DataFrame and the observation."""
+    from pyspark.sql import Observation
+    observation = Observation(name)
+    metrics = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(r.passes()).alias(r.name) for r in rules]
+    return df.observe(observation, *metrics), observation
+
+
+def observed_report(spark, observation, rules: Sequence[Rule], dataset: str) -> DataFrame:
+    """The observed counts as ``dataset, rule, action, passed, failed`` (one row per rule)."""
+    values = observation.get
+    rows = [(dataset, r.name, r.action, int(values[r.name]), int(values["_rows"] - values[r.name])) for r in rules]
+    return spark.createDataFrame(rows, "dataset string, rule string, action string, passed bigint, failed bigint")

@@ -35,6 +35,10 @@ SLICE_PERIOD = "Q01"
 #: Inclusive range of years of the population statistics.
 STATS_START, STATS_END = 2013, 2018
 
+#: Names of the published consumer views.
+BEST_YEAR_VIEW = "v_best_year"
+SLICE_VIEW = "v_series_population_slice"
+
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
@@ -113,11 +117,18 @@ def planted_parity(spark: SparkSession, primary: DataFrame) -> DataFrame:
 # Jobs of (spark, data folder) -----------------------------------------------------------
 
 def yearly_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return yearly_stats(gold_inputs(spark, base_dir))
+    """Yearly statistics, written as the yearly gold table."""
+    store = TableStore(spark, new_run_dir(spark, "gold"))
+    return store.write(yearly_stats(gold_inputs(spark, base_dir)), "yearly_stats")
 
 
 def best_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.best_year(yearly_stats(gold_inputs(spark, base_dir)))
+    """Best year per series, written as the best-year table and published as a view."""
+    store = TableStore(spark, new_run_dir(spark, "gold"))
+    yearly = store.write(yearly_stats(gold_inputs(spark, base_dir)), "yearly_stats")
+    best = store.write(an.best_year(yearly), "best_year")
+    best.createOrReplaceTempView(BEST_YEAR_VIEW)
+    return best
 
 
 def best_year_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,11 +137,16 @@ def best_year_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def population_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return population_analysis(gold_inputs(spark, base_dir))
+    """Observations with their year's population, written as the analysis table."""
+    store = TableStore(spark, new_run_dir(spark, "gold"))
+    return store.write(population_analysis(gold_inputs(spark, base_dir)), "population_analysis")
 
 
 def series_population_slice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return series_slice(gold_inputs(spark, base_dir))
+    """One series and quarter across years with population, published as a view."""
+    out = series_slice(gold_inputs(spark, base_dir))
+    out.createOrReplaceTempView(SLICE_VIEW)
+    return out
 
 
 def matched_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,9 +214,9 @@ def refresh_gold(spark: SparkSession, base_dir: str, root: str | None = None) ->
 def publish_views(us: DataFrame, best: DataFrame, analysis: DataFrame) -> dict[str, DataFrame]:
     """Consumer views over the stored gold tables, registered as temporary views."""
     views = {
-        "v_us_population_stats": pop_ops.population_stats(us, STATS_START, STATS_END),
-        "v_best_year": best.select("series_id", "series_label", "best_year", "best_year_value", "quarter_count"),
-        "v_series_population_slice": an.series_period_slice(analysis, SLICE_SERIES, SLICE_PERIOD),
+        pop_plan.STATS_VIEW: pop_ops.population_stats(us, STATS_START, STATS_END),
+        BEST_YEAR_VIEW: best.select("series_id", "series_label", "best_year", "best_year_value", "quarter_count"),
+        SLICE_VIEW: an.series_period_slice(analysis, SLICE_SERIES, SLICE_PERIOD),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vintage.operators import observations as obs
-from vintage.operators.quality import expectation_report
+from vintage.operators.quality import expectation_report, observe_rules, observed_report
+from vintage.session import new_run_dir
 from vintage.sources.store import TableStore
 from vintage.sources.tables import Tables
 
@@ -120,8 +121,15 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
 # Jobs of (spark, data folder) -----------------------------------------------------------
 
-def curate_observation_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return observation_snapshots(Tables(spark, base_dir).lines())
+def curate_observation_snapshots(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Snapshots of every version, written as the snapshot table; the seven observation
+    rules are counted per line while it is written (same pass, no extra job)."""
+    store = store or TableStore(spark, new_run_dir(spark, "snapshots"))
+    lines = Tables(spark, base_dir).lines().select("version", *obs.REQUIRED)
+    clean, observation = observe_rules(obs.clean_lines(lines), obs.all_rules(), "observation_rules")
+    out = store.write(obs.dedup_snapshot(obs.passing_lines(clean), ["version", *obs.KEY]), "observation_snapshots")
+    store.write(observed_report(spark, observation, obs.all_rules(), "observations"), "observation_expectations")
+    return out
 
 
 def observation_expectations_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,9 +137,9 @@ def observation_expectations_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def rejected_observation_lines(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Quarantine table; written beside the snapshot when a store is given."""
-    out = rejected_lines(Tables(spark, base_dir).lines())
-    return store.write(out, "rejected_observation_lines") if store else out
+    """Quarantine table, written beside the snapshot table."""
+    store = store or TableStore(spark, new_run_dir(spark, "snapshots"))
+    return store.write(rejected_lines(Tables(spark, base_dir).lines()), "rejected_observation_lines")
 
 
 def duplicate_snapshot_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,9 +147,9 @@ def duplicate_snapshot_keys_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def refresh_bronze_observations(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Bronze observation table, replacing the previous state when a store is given."""
-    out = latest_file_lines(Tables(spark, base_dir).lines())
-    return store.write(out, "bronze_observations") if store else out
+    """Bronze observation table, written as a new state that replaces the previous one."""
+    store = store or TableStore(spark, new_run_dir(spark, "bronze"))
+    return store.write(latest_file_lines(Tables(spark, base_dir).lines()), "bronze_observations")
 
 
 def bronze_table_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vintage.operators import population as pop_ops
 from vintage.operators import reference as ref
-from vintage.operators.quality import expectation_report
+from vintage.operators.quality import expectation_report, observe_rules, observed_report
+from vintage.session import new_run_dir
 from vintage.sources.store import TableStore
 from vintage.sources.tables import CODE_LISTS, Tables
 
@@ -83,16 +84,32 @@ def write_lookups(store: TableStore, lookups_df: DataFrame) -> dict[str, DataFra
 
 # Jobs of (spark, data folder) -----------------------------------------------------------
 
-def curate_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups(Tables(spark, base_dir))
+def curate_lookups(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Curated code lists, also written as one stored table per list."""
+    store = store or TableStore(spark, new_run_dir(spark, "lookups"))
+    out = store.write(lookups(Tables(spark, base_dir)), "lookups")
+    write_lookups(store, out)
+    return out
 
 
-def curate_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ref.curate_periods(ref.clean_periods(Tables(spark, base_dir).periods()))
+def curate_periods(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Curated periods; the three period rules are counted while the table is written."""
+    store = store or TableStore(spark, new_run_dir(spark, "periods"))
+    cleaned, observation = observe_rules(ref.clean_periods(Tables(spark, base_dir).periods()),
+                                         ref.period_rules(), "period_rules")
+    out = store.write(ref.curate_periods(cleaned), "periods")
+    store.write(observed_report(spark, observation, ref.period_rules(), "period"), "period_expectations")
+    return out
 
 
-def curate_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return series(Tables(spark, base_dir))
+def curate_series(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Curated series metadata; the series rules are counted while the table is written."""
+    store = store or TableStore(spark, new_run_dir(spark, "series"))
+    cleaned, observation = observe_rules(ref.clean_series(Tables(spark, base_dir).series()),
+                                         ref.series_rules(), "series_rules")
+    out = store.write(ref.curate_series(cleaned), "series")
+    store.write(observed_report(spark, observation, ref.series_rules(), "series"), "series_expectations")
+    return out
 
 
 def enriched_series(spark: SparkSession, base_dir: str) -> DataFrame:
