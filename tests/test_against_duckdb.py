@@ -43,6 +43,7 @@ CASES = {
     "as_of": (history.history_as_of_version, osql.HISTORY_AS_OF_VERSION),
     "change_feed": (history.observation_change_feed, osql.OBSERVATION_CHANGE_FEED),
     "revisions": (history.revision_summary, osql.REVISION_SUMMARY),
+    "version_revisions": (history.version_revision_stats, osql.VERSION_REVISION_STATS),
     "yearly_stats": (gold.yearly_stats_job, gsql.YEARLY_STATS),
     "best_year": (gold.best_year_job, gsql.BEST_YEAR),
     "best_year_sql": (gold.best_year_sql_job, gsql.BEST_YEAR_SQL),
@@ -74,7 +75,8 @@ CASES = {
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else float(f"{v:.12g}")
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+    if isinstance(v, dt.datetime):
+        # Spark returns naive local times, DuckDB aware ones; compare both in UTC.
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 

@@ -148,6 +148,23 @@ def change_feed(history: DataFrame, keys: Sequence[str], tracked: Sequence[str])
                     *[c for t in tracked for c in (F.col(f"old_{t}"), F.col(f"new_{t}"))])
 
 
+def version_revision_stats(feed: DataFrame, value_col: str = "value") -> DataFrame:
+    """Per version of a change feed: inserted, updated and deleted keys, how many updates
+    changed the value (not only the footnote), and the mean and largest absolute change of
+    the value over updates where both values are finite. One aggregation on the version."""
+    old, new = F.col(f"old_{value_col}"), F.col(f"new_{value_col}")
+    finite = ~F.isnan(old) & ~F.isnan(new) & (F.abs(old) != float("inf")) & (F.abs(new) != float("inf"))
+    is_update = F.col("change_type") == "update"
+    moved = F.when(is_update & finite, F.abs(new - old))
+    return feed.groupBy("version").agg(
+        F.count_if(F.col("change_type") == "insert").cast("bigint").alias("inserts"),
+        F.count_if(is_update).cast("bigint").alias("updates"),
+        F.count_if(F.col("change_type") == "delete").cast("bigint").alias("deletes"),
+        F.count_if(is_update & ~old.eqNullSafe(new)).cast("bigint").alias("value_revisions"),
+        F.avg(moved).alias("mean_abs_revision"),
+        F.max(moved).alias("max_abs_revision"))
+
+
 def revision_summary(history: DataFrame, keys: Sequence[str], value_col: str = "value") -> DataFrame:
     """Per key: number of history rows, first and latest value, their difference, open or not."""
     return (history.groupBy(*keys).agg(

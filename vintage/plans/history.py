@@ -113,6 +113,12 @@ def observation_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2.change_feed(_run(spark, base_dir, "history").history, obs.KEY, obs.TRACKED)
 
 
+def version_revision_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publication: inserted, revised and removed observations and the size of revisions."""
+    feed = scd2.change_feed(_run(spark, base_dir, "history").history, obs.KEY, obs.TRACKED)
+    return scd2.version_revision_stats(feed)
+
+
 def revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key: number of versions, first and latest value and how far it moved."""
     return scd2.revision_summary(_run(spark, base_dir, "history").history, obs.KEY)

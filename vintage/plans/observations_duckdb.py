@@ -187,3 +187,18 @@ SELECT series_id, year, period, count(*) AS versions,
        bool_or(__END_AT IS NULL) AS is_open
 FROM ({HISTORY}) GROUP BY series_id, year, period
 """
+
+VERSION_REVISION_STATS = f"""
+WITH f AS ({OBSERVATION_CHANGE_FEED}),
+m AS (
+  SELECT *, CASE WHEN change_type = 'update' AND NOT isnan(old_value) AND NOT isnan(new_value)
+                      AND abs(old_value) != 'Infinity'::DOUBLE AND abs(new_value) != 'Infinity'::DOUBLE
+                 THEN abs(new_value - old_value) END AS moved
+  FROM f
+)
+SELECT version, count_if(change_type = 'insert') AS inserts, count_if(change_type = 'update') AS updates,
+       count_if(change_type = 'delete') AS deletes,
+       count_if(change_type = 'update' AND old_value IS DISTINCT FROM new_value) AS value_revisions,
+       avg(moved) AS mean_abs_revision, max(moved) AS max_abs_revision
+FROM m GROUP BY version
+"""
