@@ -170,10 +170,19 @@ def join_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PASS or FAIL per question; raises when any question fails."""
-    results = validation_results(spark, gold_inputs(spark, base_dir, "validation"))
-    rows = assert_all_pass(results)
-    return spark.createDataFrame(rows, results.schema)
+    """PASS or FAIL per question, stored with the sanity reports (series count, quarter
+    audit, join coverage); raises when any question fails."""
+    store = TableStore(spark, new_run_dir(spark, "validation"))
+    g = gold_inputs(spark, base_dir, "validation")
+    yearly = store.write(yearly_stats(g), "yearly_stats")
+    best = store.write(an.best_year(yearly), "best_year")
+    slice_df = store.write(series_slice(g), "series_population_slice")
+    store.write(an.series_count(best), "series_count")
+    store.write(an.quarter_audit(yearly), "quarter_audit")
+    store.write(an.join_coverage(slice_df), "join_coverage")
+    results = store.write(validation_results(spark, g, best=best, slice_df=slice_df), "validation_results")
+    assert_all_pass(results)
+    return results
 
 
 def parity_detects_difference(spark: SparkSession, base_dir: str) -> DataFrame:
