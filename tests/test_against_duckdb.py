@@ -39,6 +39,7 @@ CASES = {
     "fingerprint": (population.payload_fingerprint, rsql.PAYLOAD_FINGERPRINT),
     "history": (history.refresh_observation_history, osql.HISTORY),
     "restart": (history.restart_history_after_stop, osql.HISTORY),
+    "backfill": (history.history_backfill, osql.HISTORY),
     "current": (history.current_observations, osql.CURRENT_OBSERVATIONS),
     "as_of": (history.history_as_of_version, osql.HISTORY_AS_OF_VERSION),
     "change_feed": (history.observation_change_feed, osql.OBSERVATION_CHANGE_FEED),

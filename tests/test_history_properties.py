@@ -65,6 +65,13 @@ def test_history_matches_brute_force(spark, seq):
     got = sorted(_key(r.series_id, (r.value, r.footnote_codes), r["__START_AT"], r["__END_AT"])
                  for r in history.collect())
     assert got == brute_force(seq)
+    # The one-pass backfill gives the same history.
+    snaps = spark.createDataFrame(
+        [(v, k, 2020, "Q01", c[0], c[1]) for v, snap in zip(VERSIONS, seq) for k, c in snap.items() if c is not None],
+        "version timestamp, " + SNAP_SCHEMA)
+    filled = scd2.backfill(snaps, VERSIONS[:len(seq)], obs.KEY, obs.TRACKED)
+    assert sorted(_key(r.series_id, (r.value, r.footnote_codes), r["__START_AT"], r["__END_AT"])
+                  for r in filled.collect()) == got
     # Replaying the latest version changes nothing.
     assert scd2.apply_snapshot(history, history, VERSIONS[len(seq) - 1], obs.KEY, obs.TRACKED, applied) is None
 

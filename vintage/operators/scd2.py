@@ -118,6 +118,35 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, version, keys: Seque
     return merge_snapshot(history, snapshot, version, keys, tracked)
 
 
+def backfill(snapshots: DataFrame, versions: Sequence, keys: Sequence[str], tracked: Sequence[str],
+             version_col: str = "version") -> DataFrame:
+    """Type 2 history of many snapshots at once, equal to applying them one by one in
+    version order onto an empty history.
+
+    Rows of a key, ordered by version, form runs: a run starts where the key appears after
+    an absence (or for the first time) or its tracked columns change. A run's row starts at
+    its first version and ends at the version after its last one (open when that is the
+    latest version). Everything is a window on the key (a key holds at most one row per
+    version, so windows are bounded) - one shuffle in total instead of one join per version.
+    ``versions`` is the sorted list of all published versions (one per publication)."""
+    order = sorted(versions)
+    vtype = snapshots.schema[version_col].dataType
+    lookup = F.array(*[F.lit(v).cast(vtype) for v in order])
+    index = F.array_position(lookup, F.col(version_col)).cast("int")
+    by_key = Window.partitionBy(*keys).orderBy("_vi")
+    rows = snapshots.select(*keys, *tracked, index.alias("_vi"))
+    prev_vi = F.lag("_vi").over(by_key)
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
+    starts = rows.withColumn("_start", (prev_vi.isNull() | (prev_vi != F.col("_vi") - 1) | changed).cast("int"))
+    runs = starts.withColumn("_run", F.sum("_start").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    last_in_run = F.max("_vi").over(Window.partitionBy(*keys, "_run"))
+    heads = runs.withColumn("_last", last_in_run).filter(F.col("_start") == 1)
+    end = F.when(F.col("_last") < len(order), F.element_at(lookup, F.col("_last") + 1))
+    return heads.select(*keys, *tracked, F.element_at(lookup, F.col("_vi")).alias(START), end.alias(END))
+
+
 def as_of(history: DataFrame, t: dt.datetime | str | Column) -> DataFrame:
     """Rows valid at ``t``: ``__START_AT <= t < __END_AT`` (open rows have no end)."""
     tc = t if isinstance(t, Column) else F.lit(t).cast("timestamp")

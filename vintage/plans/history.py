@@ -130,6 +130,15 @@ def history_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2.invariant_counts(run.history, run.latest_snapshot(), obs.KEY, obs.TRACKED)
 
 
+def history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole history of all published versions in one pass (first loads and recovery),
+    stored as one full state of a history store."""
+    root = new_run_dir(spark, "backfill")
+    snapshots, versions = stage_snapshots(Tables(spark, base_dir).lines(), TableStore(spark, root))
+    rows = scd2.backfill(snapshots.drop(VERSION_ID), versions, obs.KEY, obs.TRACKED)
+    return HistoryStore(spark, f"{root}/history").commit(rows, versions)
+
+
 def restart_history_after_stop(spark: SparkSession, base_dir: str, stop_after: int = 2) -> DataFrame:
     """Apply the first ``stop_after`` versions and stop; then a new run, reading only the
     stored history, applies the remaining versions and replays the latest once more."""
