@@ -30,11 +30,13 @@ def series_without_metadata(current: DataFrame, series: DataFrame) -> DataFrame:
     return counts.join(series.select("series_id"), "series_id", "left_anti")
 
 
-def approx_distinct_keys(snapshots: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per version, sketch estimates of distinct series and distinct keys. The sketches are
-    merged map-side, so the shuffle carries one small buffer per task and version."""
+def approx_distinct_keys(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per version, sketch estimates of distinct series and distinct keys. The snapshot of a
+    version holds one row per distinct key of its passing lines, so the sketches can run
+    over the passing lines themselves: no de-duplication shuffle, and the sketches merge
+    map-side, so the shuffle carries one small buffer per task and version."""
     key = F.concat_ws("\u0001", "series_id", F.col("year").cast("string"), "period")
-    return snapshots.groupBy("version").agg(
+    return lines.groupBy("version").agg(
         F.approx_count_distinct("series_id", rsd).cast("bigint").alias("series_estimate"),
         F.approx_count_distinct(key, rsd).cast("bigint").alias("key_estimate"))
 
@@ -75,7 +77,8 @@ def current_footnote_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys_per_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx_distinct_keys(obs.snapshot(Tables(spark, base_dir).lines()))
+    lines = Tables(spark, base_dir).lines().select("version", *obs.REQUIRED)
+    return approx_distinct_keys(obs.passing_lines(obs.clean_lines(lines)))
 
 
 def approx_value_quantiles_by_measure(spark: SparkSession, base_dir: str) -> DataFrame:
