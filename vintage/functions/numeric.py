@@ -39,8 +39,3 @@ def exact_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
         .when(neg_inf > 0, F.lit(-_INF))
         .otherwise(total.cast("double"))
     )
-
-
-def exact_mean(c: str | Column, scale: int = SUM_SCALE) -> Column:
-    """Aggregate: exact decimal sum divided by the count of non-NULL values, as double."""
-    return exact_sum(c, scale) / F.count(_col(c))

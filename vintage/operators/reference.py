@@ -1,4 +1,4 @@
-"""Curation of the reference tables: code lists, periods and series metadata."""
+"""Curation of the code lists, the period list and the series metadata."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintage.functions import clean_text, clean_upper, parse_int, strict_int
-from vintage.operators.quality import Rule, expect_or_drop, not_null, require_columns
+from vintage.operators.quality import Rule, clean_strings, expect_or_drop, not_null, require_columns
 
 SERIES_COLUMNS = [
     "series_id", "sector_code", "class_code", "measure_code", "duration_code", "seasonal_code",
@@ -23,8 +23,8 @@ SERIES_RAW_COLUMNS = [
 def clean_code_list(df: DataFrame, list_name: str, code_col: str, text_col: str) -> DataFrame:
     """``list, code, text`` with spaces stripped and empty text made NULL; not deduplicated."""
     require_columns(df, [code_col, text_col], f"code list '{list_name}'")
-    return df.select(F.lit(list_name).alias("list"), clean_text(code_col).alias("code"),
-                     clean_text(text_col).alias("text"))
+    cleaned = clean_strings(df.select(F.col(code_col).alias("code"), F.col(text_col).alias("text")), ["code", "text"])
+    return cleaned.select(F.lit(list_name).alias("list"), "code", "text")
 
 
 def code_list_rules(code_col: str) -> list[Rule]:
@@ -40,9 +40,9 @@ def curate_code_list(cleaned: DataFrame) -> DataFrame:
 # Periods ---------------------------------------------------------------------------------
 
 def clean_periods(df: DataFrame) -> DataFrame:
-    require_columns(df, ["period", "period_abbr", "period_name"], "period list")
-    return df.select(clean_upper("period").alias("period"), clean_text("period_abbr").alias("period_abbr"),
-                     clean_text("period_name").alias("period_name"))
+    cols = ["period", "period_abbr", "period_name"]
+    require_columns(df, cols, "period list")
+    return clean_strings(df.select(*cols), cols, upper=["period"])
 
 
 def period_rules() -> list[Rule]:
