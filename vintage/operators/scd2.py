@@ -3,9 +3,9 @@
 History rows carry the key, the tracked columns and a half-open validity interval
 ``[__START_AT, __END_AT)``; ``__END_AT`` NULL marks the open row of a key.
 
-Applying a snapshot at version ``v`` is one full outer join of the open rows with the
-snapshot on the key (both sides shuffle on the key; closed rows pass through without a
-shuffle):
+Applying a snapshot at version ``v`` (``merge_open_rows``) is one full outer join of the
+open rows with the snapshot on the key; closed rows are never read, so a store only appends
+the rows a version closes and replaces the open set:
 
 * key only in the snapshot: open a row at ``v`` (also for a key that returns);
 * key in both, tracked columns equal (NULL-safe, NaN equal to NaN): unchanged;
@@ -57,9 +57,9 @@ def merge_open_rows(open_rows: DataFrame, snapshot: DataFrame, version, keys: Se
     and the open rows after it (kept, revised or new). Closed history is not touched, so a
     store can append the newly closed rows and replace only the open ones."""
     cols = [*keys, *tracked]
-    history = open_rows
-    v = F.lit(version).cast(history.schema[START].dataType)
-    opened = history.select(*cols, START).withColumn("_o", F.lit(True)).alias("o")
+    ts_type = open_rows.schema[START].dataType
+    v = F.lit(version).cast(ts_type)
+    opened = open_rows.select(*cols, START).withColumn("_o", F.lit(True)).alias("o")
     # Rows per key, computed on the partitioning and order the join needs anyway, so the
     # repeated-key guard costs no extra shuffle or job.
     per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
@@ -79,7 +79,7 @@ def merge_open_rows(open_rows: DataFrame, snapshot: DataFrame, version, keys: Se
         return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in tracked],
                         start.alias(START), end.alias(END))
 
-    null_ts = F.lit(None).cast(history.schema[END].dataType)
+    null_ts = F.lit(None).cast(ts_type)
     keep_open = row("o", F.col(f"o.{START}"), null_ts)
     close_old = row("o", F.col(f"o.{START}"), v)
     open_new = row("s", v, null_ts)

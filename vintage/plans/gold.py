@@ -1,6 +1,6 @@
 """Gold tables, consumer views and the parity validation of the three questions.
 
-The gold layer reads the stored history (open rows only, through partition pruning),
+The gold layer reads the open rows of the stored history (a folder of its own per state),
 the curated series with their code texts, and the yearly population:
 
 * ``yearly_stats``        - per series and year, exact sum of quarterly values, labelled;
