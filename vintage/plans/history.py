@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vintage.operators import observations as obs
 from vintage.operators import scd2
 from vintage.session import new_run_dir
-from vintage.sources.history_store import HistoryStore, from_micros, as_utc
+from vintage.sources.history_store import HistoryStore, as_utc, from_micros, to_micros
 from vintage.sources.store import TableStore, list_children
 from vintage.sources.tables import Tables
 
@@ -57,11 +57,18 @@ def stage_snapshots(lines: DataFrame, tables: TableStore) -> tuple[DataFrame, li
 
 def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.datetime]) -> DataFrame:
     """Apply snapshots in ascending version order onto the stored history, committing a new
-    state after each version. Each merge reads only the open rows; the store appends the rows
-    a version closes. Versions already applied are skipped."""
+    state after each version. Versions already applied are skipped.
+
+    On an empty store with several versions (a first load or a rebuild), the history of all
+    of them is computed once in one pass and each version's state is cut from it by filters,
+    so no version needs a join. Otherwise each version is one merge of the open rows with its
+    snapshot, and the store appends the rows it closes."""
+    todo = sorted(as_utc(x) for x in versions)
     open_rows, applied = store.load(open_only=True)
+    if not applied and len(todo) > 1:
+        return _states_from_backfill(store, snapshots, todo)
     history = None
-    for v in sorted(as_utc(x) for x in versions):
+    for v in todo:
         micros = F.unix_micros(F.lit(v).cast("timestamp"))
         snap = snapshots.filter(F.col(VERSION_ID) == micros).drop(VERSION_ID, "version")
         if scd2.check_version(v, applied):
@@ -73,6 +80,23 @@ def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.
     return history if history is not None else store.load()[0]
 
 
+def _states_from_backfill(store: HistoryStore, snapshots: DataFrame, versions: list[dt.datetime]) -> DataFrame:
+    """Commit one state per version from the one-pass history of all of them: the state of
+    version ``v`` holds the rows closed at ``v`` and the rows open at ``v`` (started by ``v``
+    and not closed by it)."""
+    stamps = [F.lit(v).cast("timestamp") for v in versions]
+    wanted = snapshots.filter(F.col(VERSION_ID).isin([to_micros(v) for v in versions]))
+    full = scd2.backfill(wanted.drop(VERSION_ID), versions, obs.KEY, obs.TRACKED)
+    full = TableStore(store.spark, f"{store.root}/_backfill").write(full, "rows")
+    history = None
+    for i, v in enumerate(stamps):
+        closed_now = full.filter(F.col(scd2.END) == v)
+        open_now = (full.filter((F.col(scd2.START) <= v) & (F.col(scd2.END).isNull() | (F.col(scd2.END) > v)))
+                    .withColumn(scd2.END, F.lit(None).cast("timestamp")))
+        history = store.commit_changes(closed_now.unionByName(open_now), versions[:i + 1])
+    return history
+
+
 def refresh_history(spark: SparkSession, lines: DataFrame, root: str) -> HistoryRun:
     tables = TableStore(spark, root)
     snapshots, versions = stage_snapshots(lines, tables)
