@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vintage.operators import manifest as mf
 from vintage.plans.ingestion import fetch_decisions, ingest_population
-from vintage.plans.pipeline import ingest_directory, refresh_all
+from vintage.plans.runs import ingest_directory, refresh_all
 from vintage.sources.landing import land_files
 from vintage.sources.tsv import read_tsv
 
