@@ -110,3 +110,11 @@ def test_replayed_crawls_keep_one_row_per_object(spark, folder):
     listed = directory.extract_listing_job(spark, folder).select("source_object").distinct().count()
     px = replayed.filter(F.col("source_name") == "px_files")
     assert px.count() >= listed
+
+
+def test_one_pass_replay_equals_stepwise(spark, folder):
+    from vintage.sources.tables import Tables
+    t = Tables(spark, folder)
+    one_pass = sorted(tuple(r) for r in directory.replay_crawls(t.pages(), t.manifest()).collect())
+    stepwise = sorted(tuple(r) for r in directory.replay_crawls_stepwise(t.pages(), t.manifest()).collect())
+    assert one_pass == stepwise
