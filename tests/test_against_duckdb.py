@@ -56,6 +56,7 @@ CASES = {
     "quarter_audit": (gold.quarter_audit_job, gsql.QUARTER_AUDIT),
     "join_coverage": (gold.join_coverage_job, gsql.JOIN_COVERAGE),
     "sector_counts": (gold.sector_best_year_counts, gsql.SECTOR_BEST_YEAR_COUNTS),
+    "year_over_year": (gold.year_over_year_change, gsql.YEAR_OVER_YEAR_CHANGE),
     "annual_average": (monitoring.annual_average_consistency, gsql.ANNUAL_AVERAGE_CONSISTENCY),
     "coverage": (monitoring.series_coverage, gsql.SERIES_COVERAGE),
     "latest_values": (monitoring.latest_values, gsql.LATEST_VALUES),

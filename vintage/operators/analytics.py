@@ -47,6 +47,21 @@ def best_year(yearly: DataFrame) -> DataFrame:
     return expect_or_drop(out, [not_null("series_id"), not_null("best_year")])
 
 
+def year_over_year(yearly: DataFrame) -> DataFrame:
+    """Each series' yearly sum against the previous calendar year: the previous sum when that
+    year exists, the change and the relative change (NULL when the previous sum is zero or
+    missing). ``lag`` over a series ordered by year - a window bounded by the series' years."""
+    w = Window.partitionBy("series_id").orderBy("year")
+    prev_year, prev_value = F.lag("year").over(w), F.lag("annual_value").over(w)
+    previous = F.when(prev_year == F.col("year") - 1, prev_value)
+    out = yearly.select("series_id", "year", "annual_value", "quarter_count", previous.alias("previous_value"))
+    change = F.col("annual_value") - F.col("previous_value")
+    return out.withColumns({
+        "change": change,
+        "relative_change": F.when(F.col("previous_value") != 0, change / F.abs(F.col("previous_value"))),
+    })
+
+
 def join_population(current: DataFrame, population_yearly: DataFrame) -> DataFrame:
     """Current quarterly observations with the population of their year, NULL when the year
     has none. The population side has one row per year, so it is broadcast and the row

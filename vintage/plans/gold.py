@@ -189,6 +189,11 @@ def parity_detects_difference(spark: SparkSession, base_dir: str) -> DataFrame:
     return planted_parity(spark, best_year_sql_job(spark, base_dir))
 
 
+def year_over_year_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly sums of every series against the previous calendar year."""
+    return an.year_over_year(yearly_stats(gold_inputs(spark, base_dir)))
+
+
 def sector_best_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series reaching their best year in each year, per sector."""
     g = gold_inputs(spark, base_dir)

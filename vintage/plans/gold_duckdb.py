@@ -110,3 +110,17 @@ SELECT p.footnote_code, l.text AS footnote_text, count(*) AS observations
 FROM pieces p LEFT JOIN ({CURATE_LOOKUPS}) l ON l.list = 'footnote' AND l.code = p.footnote_code
 GROUP BY p.footnote_code, l.text
 """
+
+YEAR_OVER_YEAR_CHANGE = f"""
+WITH y AS ({YEARLY_STATS}),
+l AS (SELECT series_id, year, annual_value, quarter_count,
+             LAG(year) OVER (PARTITION BY series_id ORDER BY year) AS prev_year,
+             LAG(annual_value) OVER (PARTITION BY series_id ORDER BY year) AS prev_value
+      FROM y)
+SELECT series_id, year, annual_value, quarter_count,
+       CASE WHEN prev_year = year - 1 THEN prev_value END AS previous_value,
+       annual_value - CASE WHEN prev_year = year - 1 THEN prev_value END AS change,
+       CASE WHEN prev_year = year - 1 AND prev_value <> 0
+            THEN (annual_value - prev_value) / abs(prev_value) END AS relative_change
+FROM l
+"""
