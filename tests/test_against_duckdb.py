@@ -45,6 +45,7 @@ CASES = {
     "change_feed": (history.observation_change_feed, osql.OBSERVATION_CHANGE_FEED),
     "revisions": (history.revision_summary, osql.REVISION_SUMMARY),
     "version_revisions": (history.version_revision_stats, osql.VERSION_REVISION_STATS),
+    "release_age": (history.revision_by_release_age, osql.REVISION_BY_RELEASE_AGE),
     "yearly_stats": (gold.yearly_stats_job, gsql.YEARLY_STATS),
     "best_year": (gold.best_year_job, gsql.BEST_YEAR),
     "best_year_sql": (gold.best_year_sql_job, gsql.BEST_YEAR_SQL),

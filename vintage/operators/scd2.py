@@ -194,6 +194,31 @@ def version_revision_stats(feed: DataFrame, value_col: str = "value") -> DataFra
         F.max(moved).alias("max_abs_revision"))
 
 
+def revision_by_release_age(history: DataFrame, versions: Sequence, keys: Sequence[str],
+                            value_col: str = "value") -> DataFrame:
+    """How values move with the age of a key, counted in publications since the key first
+    appeared: per age of one or more, the history rows started at that age, how many of them
+    moved the value away from its first publication, and the mean and largest absolute
+    distance from it over finite values. A window per key (bounded by the publications) and
+    one aggregation on the age."""
+    order = sorted(versions)
+    lookup = F.array(*[F.lit(v).cast(history.schema[START].dataType) for v in order])
+    by_key = Window.partitionBy(*keys).orderBy(START)
+    first_value = F.first(value_col).over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first_start = F.min(START).over(Window.partitionBy(*keys))
+    aged = history.select(
+        (F.array_position(lookup, F.col(START)) - F.array_position(lookup, first_start)).cast("int").alias("age"),
+        F.col(value_col).alias("_v"), first_value.alias("_first"))
+    v, first = F.col("_v"), F.col("_first")
+    finite = ~F.isnan(v) & ~F.isnan(first) & (F.abs(v) != float("inf")) & (F.abs(first) != float("inf"))
+    moved = F.when(finite, F.abs(v - first))
+    return (aged.filter(F.col("age") >= 1).groupBy("age").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(~v.eqNullSafe(first)).cast("bigint").alias("value_revisions"),
+        F.avg(moved).alias("mean_abs_revision"),
+        F.max(moved).alias("max_abs_revision")))
+
+
 def revision_summary(history: DataFrame, keys: Sequence[str], value_col: str = "value") -> DataFrame:
     """Per key: number of history rows, first and latest value, their difference, open or not."""
     return (history.groupBy(*keys).agg(

@@ -143,6 +143,12 @@ def version_revision_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2.version_revision_stats(feed)
 
 
+def revision_by_release_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revisions by the number of publications since a key first appeared."""
+    run = _run(spark, base_dir, "history")
+    return scd2.revision_by_release_age(run.history, run.versions, obs.KEY)
+
+
 def revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key: number of versions, first and latest value and how far it moved."""
     return scd2.revision_summary(_run(spark, base_dir, "history").history, obs.KEY)

@@ -202,3 +202,25 @@ SELECT version, count_if(change_type = 'insert') AS inserts, count_if(change_typ
        avg(moved) AS mean_abs_revision, max(moved) AS max_abs_revision
 FROM m GROUP BY version
 """
+
+REVISION_BY_RELEASE_AGE = f"""
+WITH h AS ({HISTORY}),
+vers AS (SELECT version, ROW_NUMBER() OVER (ORDER BY version) AS vi
+         FROM (SELECT DISTINCT version FROM ({SNAPSHOTS}))),
+k AS (
+  SELECT h.*, v.vi,
+         MIN(v.vi) OVER (PARTITION BY series_id, year, period) AS first_vi,
+         FIRST_VALUE(value) OVER (PARTITION BY series_id, year, period ORDER BY __START_AT) AS first_value
+  FROM h JOIN vers v ON v.version = h.__START_AT
+),
+m AS (
+  SELECT vi - first_vi AS age, value, first_value,
+         CASE WHEN NOT isnan(value) AND NOT isnan(first_value) AND abs(value) != 'Infinity'::DOUBLE
+                   AND abs(first_value) != 'Infinity'::DOUBLE THEN abs(value - first_value) END AS moved
+  FROM k
+)
+SELECT CAST(age AS INTEGER) AS age, count(*) AS rows,
+       count_if(value IS DISTINCT FROM first_value) AS value_revisions,
+       avg(moved) AS mean_abs_revision, max(moved) AS max_abs_revision
+FROM m WHERE age >= 1 GROUP BY age
+"""
