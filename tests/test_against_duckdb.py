@@ -24,6 +24,7 @@ CASES = {
     "bronze_counts": (observations.bronze_table_counts_job, osql.BRONZE_TABLE_COUNTS),
     "late_files": (observations.late_landed_files_job, osql.LATE_LANDED_FILES),
     "relanded_files": (observations.relanded_files_job, osql.RELANDED_FILES),
+    "release_completeness": (observations.release_completeness_job, osql.RELEASE_COMPLETENESS),
     "lookups": (reference.curate_lookups, rsql.CURATE_LOOKUPS),
     "periods": (reference.curate_periods, rsql.CURATE_PERIODS),
     "series": (reference.curate_series, rsql.CURATE_SERIES),

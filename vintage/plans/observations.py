@@ -119,6 +119,29 @@ def relanded_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def release_completeness(lines: DataFrame) -> DataFrame:
+    """Per publication and source object: landed lines, distinct passing keys and series,
+    and the same for the object's previous publication with the ratio of keys kept. A file
+    that shrinks between publications would read as deleted observations in the history.
+
+    One aggregation per (version, object) with partial counts, then ``lag`` over the
+    publications of each object (a window bounded by the number of publications)."""
+    clean = obs.clean_lines(lines.select("version", "source_object", *obs.REQUIRED))
+    passes = F.coalesce(F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull()
+                        & F.col("value").isNotNull(), F.lit(False))
+    key = F.when(passes, F.struct(*obs.KEY))
+    per = clean.groupBy("version", "source_object").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(key).alias("keys"),
+        F.count_distinct(F.when(passes, F.col("series_id"))).alias("series"))
+    w = Window.partitionBy("source_object").orderBy("version")
+    out = per.select("version", "source_object", "lines", "keys", "series",
+                     F.lag("version").over(w).alias("previous_version"),
+                     F.lag("keys").over(w).alias("previous_keys"),
+                     F.lag("series").over(w).alias("previous_series"))
+    return out.withColumn("keys_ratio", F.when(F.col("previous_keys") > 0, F.col("keys") / F.col("previous_keys")))
+
+
 # Jobs of (spark, data folder) -----------------------------------------------------------
 
 def curate_observation_snapshots(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -162,3 +185,7 @@ def late_landed_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def relanded_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return relanded_files(Tables(spark, base_dir).lines())
+
+
+def release_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return release_completeness(Tables(spark, base_dir).lines())

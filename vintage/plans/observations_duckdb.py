@@ -224,3 +224,20 @@ SELECT CAST(age AS INTEGER) AS age, count(*) AS rows,
        avg(moved) AS mean_abs_revision, max(moved) AS max_abs_revision
 FROM m WHERE age >= 1 GROUP BY age
 """
+
+RELEASE_COMPLETENESS = f"""
+WITH c AS ({CLEAN_LINES}),
+p AS (
+  SELECT version, source_object, count(*) AS lines,
+         count(DISTINCT CASE WHEN series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL
+                             AND value IS NOT NULL THEN {{'s': series_id, 'y': year, 'p': period}} END) AS keys,
+         count(DISTINCT CASE WHEN series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL
+                             AND value IS NOT NULL THEN series_id END) AS series
+  FROM c GROUP BY version, source_object
+)
+SELECT version, source_object, lines, keys, series,
+       LAG(version) OVER w AS previous_version, LAG(keys) OVER w AS previous_keys,
+       LAG(series) OVER w AS previous_series,
+       CASE WHEN LAG(keys) OVER w > 0 THEN keys / LAG(keys) OVER w END AS keys_ratio
+FROM p WINDOW w AS (PARTITION BY source_object ORDER BY version)
+"""
