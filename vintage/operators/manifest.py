@@ -125,7 +125,8 @@ def version_stamp(ts: Column, zulu: bool = False) -> Column:
     """``yyyyMMdd'T'HHmmss`` and six digits of microseconds of ``ts`` in UTC, whatever the
     session time zone (the instant is shifted so that the session renders its UTC clock)."""
     from pyspark.sql import SparkSession
-    session_zone = SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone")
+    active = SparkSession.getActiveSession()
+    session_zone = active.conf.get("spark.sql.session.timeZone") if active is not None else "UTC"
     s = F.date_format(F.to_utc_timestamp(ts, session_zone), "yyyyMMdd'T'HHmmssSSSSSS")
     return F.concat(s, F.lit("Z")) if zulu else s
 
