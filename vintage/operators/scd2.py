@@ -163,18 +163,28 @@ def rollback(history: DataFrame, before) -> DataFrame:
 
 def change_feed(history: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Inserts, updates and deletes per version, derived from interval boundaries: a row
-    ending at ``t`` and a row of the same key starting at ``t`` form an update; a start alone
-    is an insert, an end alone a delete. One equi-join on (key, boundary); no pairs within a key."""
-    ends = history.filter(F.col(END).isNotNull()).select(
-        *keys, F.col(END).alias("version"), *[F.col(c).alias(f"old_{c}") for c in tracked],
-        F.lit(True).alias("_e"))
-    starts = history.select(*keys, F.col(START).alias("version"), *[F.col(c).alias(f"new_{c}") for c in tracked],
-                            F.lit(True).alias("_s"))
-    j = ends.join(starts, [*keys, "version"], "full_outer")
-    kind = (F.when(F.col("_e").isNotNull() & F.col("_s").isNotNull(), "update")
-            .when(F.col("_s").isNotNull(), "insert").otherwise("delete"))
-    return j.select("version", *keys, kind.alias("change_type"),
-                    *[c for t in tracked for c in (F.col(f"old_{t}"), F.col(f"new_{t}"))])
+    starting where the key's previous row ended is an update, any other start an insert, and
+    an end not followed by a start at the same time a delete. ``lag``/``lead`` over the rows
+    of a key ordered by start: one shuffle on the key, windows bounded by the publications."""
+    w = Window.partitionBy(*keys).orderBy(START)
+    prev_end, next_start = F.lag(END).over(w), F.lead(START).over(w)
+    rows = history.select(*keys, *tracked, START, END, prev_end.alias("_prev_end"), next_start.alias("_next"),
+                          *[F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked])
+    is_update = F.col("_prev_end").isNotNull() & (F.col("_prev_end") == F.col(START))
+
+    def change(version: Column, kind: Column, old: list[Column], new: list[Column]) -> Column:
+        fields = [c for t, o, n in zip(tracked, old, new) for c in (o.alias(f"old_{t}"), n.alias(f"new_{t}"))]
+        return F.struct(version.alias("version"), kind.alias("change_type"), *fields)
+
+    nulls = [F.lit(None).cast(history.schema[c].dataType) for c in tracked]
+    start_change = change(F.col(START), F.when(is_update, "update").otherwise("insert"),
+                          [F.when(is_update, F.col(f"_prev_{c}")) for c in tracked], [F.col(c) for c in tracked])
+    delete = change(F.col(END), F.lit("delete"), [F.col(c) for c in tracked], nulls)
+    deleted = F.col(END).isNotNull() & (F.col("_next").isNull() | (F.col("_next") != F.col(END)))
+    events = F.when(deleted, F.array(start_change, delete)).otherwise(F.array(start_change))
+    out = rows.select(*keys, F.explode(events).alias("_c"))
+    return out.select(F.col("_c.version").alias("version"), *keys, F.col("_c.change_type").alias("change_type"),
+                      *[F.col(f"_c.{p}_{t}").alias(f"{p}_{t}") for t in tracked for p in ("old", "new")])
 
 
 def version_revision_stats(feed: DataFrame, value_col: str = "value") -> DataFrame:
