@@ -78,7 +78,7 @@ def align(item: bytes, text: bytes, most: int) -> tuple[int, int, int] | None:
         return None
     # A cell is a diagonal; it holds the edits so far and, in the lower bits, where the match began.
     a, b = np.frombuffer(item, np.uint8), np.frombuffer(text, np.uint8)
-    width = max(1, len(b) - len(a) + most + 1)
+    width = max(0, len(b) - len(a)) + 2 * most + 1
     padded = np.zeros(len(a) + width, np.int16) - 1
     padded[most:most + len(b)] = b[:len(padded) - most]
     edit, slots = 1 << 32, np.arange(width, dtype=np.int64)

@@ -77,13 +77,17 @@ def fit(samples: DataFrame) -> list[float]:
     counts = (samples.filter("length(token) > 1 and random is not null").select("random", F.explode(pairs).alias("pair"))
               .groupBy("random", "pair").count().collect())
     size = len(ALPHABET)
-    seen = {True: [0.5] * size * size, False: [0.5] * size * size}
+    seen = {True: [[0] * size for _ in ALPHABET], False: [[0] * size for _ in ALPHABET]}
     for kind, pair, n in counts:
         if pair[0] in ALPHABET and pair[1] in ALPHABET:
-            seen[kind][ALPHABET.index(pair[0]) * size + ALPHABET.index(pair[1])] += n
-    after = {k: [sum(v[a * size:(a + 1) * size]) for a in range(size)] for k, v in seen.items()}
-    return [math.log(seen[True][i] / after[True][i // size]) - math.log(seen[False][i] / after[False][i // size])
-            for i in range(size * size)]
+            seen[kind][ALPHABET.index(pair[0])][ALPHABET.index(pair[1])] += n
+
+    def logarithms(pairs: list[list[int]]) -> list[float]:
+        # Characters rarely seen after another are taken to be as frequent there as anywhere.
+        each = [sum(column) + 0.5 for column in zip(*pairs)]
+        return [math.log((n + 5 * each[b] / sum(each)) / (sum(row) + 5)) for row in pairs for b, n in enumerate(row)]
+
+    return [x - y for x, y in zip(logarithms(seen[True]), logarithms(seen[False]))]
 
 
 def likelihood_ratio(token: Column, ratios: list[float]) -> Column:

@@ -33,13 +33,17 @@ from vintage.llm.arrays import mixed, shingle_sets, slices, utf8
 from vintage.session import new_run_dir
 
 #: Groups of word runs, the number of coordinates of a point.
-GROUPS = 32
+GROUPS = 64
 #: Points in a box of the index.
 LEAF = 32
 #: The estimate of how common runs are has so many counters.
 _COUNTERS = 1 << 22
-#: A counter is reported by a task that saw it so often.
-_COMMON = 4
+#: Documents whose sets are needed are marked in so many slots, by a hash of their node.
+_SLOTS = 1 << 22
+#: A task reports the counters it saw so often, and runs in so many documents are common.
+_REPORTED, _COMMON = 4, 16
+#: Rows of the index that one piece of work looks up, as long as no place has more.
+_ROWS = 20_000
 
 
 def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -56,10 +60,12 @@ def common_runs(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
                 runs = np.concatenate([*shingle_sets(data, offsets, width), np.zeros(0, np.uint64)])
                 place, n = np.unique((runs >> np.uint64(42)).astype(np.int32), return_counts=True)
                 total[place] += n
-        seen = np.flatnonzero(total >= _COMMON)
+        seen = np.flatnonzero(total >= _REPORTED)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["place", "n"])
 
-    rows = docs.select(text_col).mapInArrow(count, "place int, n int").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select(text_col).mapInArrow(count, "place int, n int")
+    rows = rows.groupBy("place").agg(F.sum("n").alias("n"))
+    rows = rows.filter(F.col("n") >= _COMMON).toPandas()
     rank = np.zeros(_COUNTERS, np.uint8)
     rank[rows["place"].to_numpy(np.int64)] = np.log2(rows["n"].to_numpy(np.float64)).astype(np.uint8)
     return rank
@@ -123,6 +129,40 @@ def close_pairs(point: np.ndarray, part: np.ndarray, percent: int) -> tuple[np.n
     return both[0], both[1]
 
 
+def least_places(a: Column, b: Column, percent: int) -> Column:
+    """How many places sets alike of these sizes have in common at least.
+
+    A set's places are its ``n - needed(n) + 1`` first runs in one order of all runs. Up to the
+    end of the shorter list, all shared runs are places of both; after it come fewer than
+    ``needed(n)``. So the places make up what is missing to the overlap that sets alike have.
+    """
+    need = lambda n: F.ceil(n * percent / 100)
+    return F.ceil((a + b) * percent / (100 + percent)) - F.greatest(need(a), need(b)) + 1
+
+
+def pairs_by_place(place: np.ndarray, node: np.ndarray, point: np.ndarray, part: np.ndarray, percent: int) -> pa.Table:
+    """Pairs of nodes that meet at a place, stand in different parts and may belong to sets
+    alike: the smaller node ``a`` and ``b``, their sizes, and the number of ``places`` where
+    they meet. Places with many points use the index."""
+    order = np.argsort(place, kind="stable")
+    place, node, point, part = place[order], node[order], point[order], part[order]
+    heads = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    sizes = np.diff(np.append(heads, len(place)))
+    large = np.repeat(sizes > LEAF, sizes)
+    out = [np.zeros((2, 0), np.int64)]
+    for step in range(1, LEAF):
+        i = np.flatnonzero((place[:-step] == place[step:]) & (part[:-step] != part[step:]) & ~large[step:])
+        out.append(np.stack([i, i + step]))
+    for head, size in zip(heads[sizes > LEAF], sizes[sizes > LEAF]):
+        out.append(head + np.stack(close_pairs(point[head:head + size], part[head:head + size], percent)))
+    i, j = np.concatenate(out, axis=1)
+    both, first, times = np.unique(np.sort(np.stack([node[i], node[j]]), axis=0), axis=1, return_index=True, return_counts=True)
+    x, y = point[i[first]], point[j[first]]
+    sizes = x.sum(1), y.sum(1)
+    table = pa.table({"a": both[0], "b": both[1], "n_a": sizes[0], "n_b": sizes[1], "places": times})
+    return table.filter(pa.array((100 + percent) * np.minimum(x, y).sum(1) >= percent * (sizes[0] + sizes[1])))
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """For every node of the links ``a`` - ``b`` the smallest node it is connected with:
     ``node`` and ``part``. Nodes take the smallest label around them, and the label's own
@@ -150,24 +190,35 @@ def _overlapping(a: Column, b: Column, percent: int) -> Column:
     return (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
 
 
-def verify(pairs: DataFrame, docs: DataFrame, owners: DataFrame, percent: int, width: int, id_col: str, text_col: str,
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_SLOTS))
+
+
+def verify(pairs: DataFrame, docs: DataFrame, all_points: DataFrame, percent: int, width: int, id_col: str, text_col: str,
            folder: str) -> DataFrame:
-    """Those of the pairs of nodes ``a``, ``b`` whose sets are alike, compared run by run."""
+    """Those of the pairs of nodes ``a``, ``b`` whose sets are alike, compared run by run.
+
+    The texts stay where they are: a bitmap of fixed size says which ids may be asked for, and
+    only the sets of these documents are built and moved.
+    """
     pairs = _stored(pairs, folder, f"pairs-{uuid.uuid4().hex[:8]}")
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = owners.join(asked, "node").select("node", F.col("id").alias("_owner"))
+    owners = all_points.groupBy("node").agg(F.min("id").alias("id")).join(asked, "node")
+    marked = np.zeros(_SLOTS, bool)
+    marked[owners.select(_slot(F.col("id")).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for first, last, data, offsets in slices(*utf8(batch.column(1))):
-                found = shingle_sets(data, offsets, width)
-                node = batch.column(0).slice(first, last - first)
-                own = [node_of(x) == n for x, n in zip(found, node.to_pylist())]  # other texts may share the id
-                yield pa.RecordBatch.from_arrays([node, pa.array([x.tobytes() for x in found], pa.binary())],
-                                                 ["node", "runs"]).filter(pa.array(own))
+            chosen = batch.column(0).filter(pa.array(wanted[batch.column(1).to_numpy()]))
+            for _, _, data, offsets in slices(*utf8(chosen)):
+                found = [x for x in shingle_sets(data, offsets, width) if len(x)]
+                yield pa.RecordBatch.from_arrays([pa.array([node_of(x) for x in found], pa.int64()),
+                                                  pa.array([x.tobytes() for x in found], pa.binary())], ["node", "runs"])
 
-    texts = docs.select(id_col, text_col).join(wanted, F.col(id_col).eqNullSafe(F.col("_owner"))).select("node", text_col)
-    runs = _stored(texts.mapInArrow(sets, "node bigint, runs binary"), folder, f"runs-{uuid.uuid4().hex[:8]}")
+    built = docs.select(text_col, _slot(F.col(id_col)).alias("slot")).mapInArrow(sets, "node bigint, runs binary")
+    runs = _stored(built.join(asked, "node", "left_semi").dropDuplicates(["node"]), folder, f"runs-{uuid.uuid4().hex[:8]}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,23 +253,28 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
 
     point = known.groupBy("node").agg(F.first("point").alias("point"))
     led = met.filter((F.col("node") != F.col("leader.node")) & _overlapping(F.col("n"), F.col("leader.n"), percent))
-    led = led.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
-    links = verify(_may_match(led, point, percent), docs, owners, percent, width, id_col, text_col, folder)
+    led = led.groupBy(F.col("leader.node").alias("a"), F.col("node").alias("b")).agg(
+        F.first("leader.n").alias("n_a"), F.first("n").alias("n_b"), F.count("*").alias("places"))
+    # The pair may also meet where another node leads. If it was dropped for that, the index finds it.
+    led = led.filter(F.col("places") * 2 >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    links = verify(_may_match(led, point, percent), docs, known, percent, width, id_col, text_col, folder)
     parts = components(links, folder)
 
     apart = met.join(parts, "node", "left").select("place", "node", F.coalesce("part", "node").alias("part"))
     several = apart.groupBy("place").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
-    apart = apart.join(several.select("place"), "place", "left_semi").join(point, "node")
+    apart = _stored(apart.join(several.select("place"), "place", "left_semi"), folder, "apart")
+    pieces = 1 + apart.count() // _ROWS
 
     def lookup(table: pa.Table) -> pa.Table:
-        node, part = table.column("node").to_numpy(), table.column("part").to_numpy()
-        vectors = np.frombuffer(b"".join(table.column("point").to_pylist()), "<i4").reshape(-1, GROUPS).astype(np.int64)
-        i, j = close_pairs(vectors, part, percent)
-        return pa.table({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
-
-    more = apart.groupBy("place").applyInArrow(lookup, "a bigint, b bigint").distinct().join(
-        led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    links = links.union(verify(more, docs, owners, percent, width, id_col, text_col, folder))
+        place, node, part = (table.column(name).to_numpy() for name in ("place", "node", "part"))
+        return pairs_by_place(place, node, _points(table.column("point")), part, percent)
+
+    more = apart.join(point, "node").groupBy(F.pmod(F.xxhash64("place"), F.lit(pieces)).alias("piece")).applyInArrow(
+        lookup, "a bigint, b bigint, n_a bigint, n_b bigint, places bigint")
+    more = more.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.sum("places").alias("places"))
+    more = more.filter(F.col("places") >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    more = more.join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    links = links.union(verify(more, docs, known, percent, width, id_col, text_col, folder))
     parts = components(links, folder)
 
     named = parts.join(owners, "node").groupBy("part").agg(F.min("id").alias("least"))
@@ -228,11 +284,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
                                                    F.coalesce("linked", "own", "id").alias("component_id"))
 
 
+def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(-1, GROUPS).astype(np.int64)
+
+
 def _may_match(pairs: DataFrame, point: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose points allow their sets to be alike."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<i4").reshape(-1, GROUPS).astype(np.int64) for k in (2, 3))
+            x, y = _points(batch.column(2)), _points(batch.column(3))
             keep = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
 
