@@ -256,7 +256,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     led = led.groupBy(F.col("leader.node").alias("a"), F.col("node").alias("b")).agg(
         F.first("leader.n").alias("n_a"), F.first("n").alias("n_b"), F.count("*").alias("places"))
     # The pair may also meet where another node leads. If it was dropped for that, the index finds it.
-    led = led.filter(F.col("places") * 2 >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    led = led.filter(F.col("places") * 8 >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
     links = verify(_may_match(led, point, percent), docs, known, percent, width, id_col, text_col, folder)
     parts = components(links, folder)
 
