@@ -3,7 +3,8 @@
 Observation values are decimal text with a few digits after the point. Summing them as
 doubles makes the result depend on summation order (and so on partitioning), which can
 flip a "largest year" comparison. The sum is therefore taken in DECIMAL and converted
-to double once. Non-finite values keep IEEE semantics: any NaN, or +Infinity together
+to double once. What DECIMAL can't hold, huge values and digits beyond its scale, is summed
+as double beside it; for published values that part is zero. Non-finite values keep IEEE semantics: any NaN, or +Infinity together
 with -Infinity, gives NaN; otherwise an infinity wins.
 """
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 #: Digits kept after the decimal point when summing; the published values carry three.
 SUM_SCALE = 6
 _INF = float("inf")
+#: Larger values have no digits after the point that a double could tell apart.
+_DECIMAL_BELOW = 1e15
 
 
 def _col(c: str | Column) -> Column:
@@ -32,10 +35,12 @@ def exact_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
     nans = F.count_if(F.isnan(v))
     pos_inf = F.count_if(v == F.lit(_INF))
     neg_inf = F.count_if(v == F.lit(-_INF))
-    total = F.sum(F.when(is_finite(v), v.cast(f"decimal(38,{scale})")))
+    exact = F.when(is_finite(v), F.when(F.abs(v) < _DECIMAL_BELOW, v).otherwise(F.lit(0.0)).cast(f"decimal(28,{scale})"))
+    rest = F.sum(F.when(is_finite(v), v - exact.cast("double")))
+    total = F.sum(exact).cast("double") + rest
     return (
         F.when((nans > 0) | ((pos_inf > 0) & (neg_inf > 0)), F.lit(float("nan")))
         .when(pos_inf > 0, F.lit(_INF))
         .when(neg_inf > 0, F.lit(-_INF))
-        .otherwise(total.cast("double"))
+        .otherwise(total)
     )

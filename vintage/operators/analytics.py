@@ -128,7 +128,7 @@ def series_coverage(current: DataFrame) -> DataFrame:
             .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
                  F.count(F.lit(1)).cast("bigint").alias("quarterly_rows"))
             .withColumn("missing_quarters",
-                        (F.lit(4) * (F.col("last_year") - F.col("first_year") + 1)).cast("bigint")
+                        (F.lit(4) * (F.col("last_year").cast("bigint") - F.col("first_year") + 1))
                         - F.col("quarterly_rows")))
 
 

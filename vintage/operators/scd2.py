@@ -95,9 +95,9 @@ def merge_open_rows(open_rows: DataFrame, snapshot: DataFrame, version, keys: Se
 
 
 def check_version(version, applied_versions: Sequence) -> bool:
-    """``True`` when ``version`` was already applied (a replay, which changes nothing);
-    raises when it is below the latest applied version without having been applied."""
-    if version in applied_versions:
+    """``True`` when ``version`` is the latest applied one (a replay, which changes nothing);
+    raises when it is below that."""
+    if applied_versions and version == max(applied_versions):
         return True
     if applied_versions and version < max(applied_versions):
         raise VersionOrderError(f"version {version} is not above the latest applied version {max(applied_versions)}")
@@ -127,7 +127,7 @@ def backfill(snapshots: DataFrame, versions: Sequence, keys: Sequence[str], trac
     an absence (or for the first time) or its tracked columns change. A run's row starts at
     its first version and ends at the version after its last one (open when that is the
     latest version). Everything is a window on the key (a key holds at most one row per
-    version, so windows are bounded) - one shuffle in total instead of one join per version.
+    version, so windows are bounded; a second one fails the job) - one shuffle in total instead of one join per version.
     ``versions`` is the sorted list of all published versions (one per publication)."""
     order = sorted(versions)
     vtype = snapshots.schema[version_col].dataType
@@ -139,7 +139,9 @@ def backfill(snapshots: DataFrame, versions: Sequence, keys: Sequence[str], trac
     changed = F.lit(False)
     for c in tracked:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
-    starts = rows.withColumn("_start", (prev_vi.isNull() | (prev_vi != F.col("_vi") - 1) | changed).cast("int"))
+    repeated = F.concat(F.lit("a snapshot repeats key "), F.to_json(F.struct(*keys)))
+    begins = (prev_vi.isNull() | (prev_vi != F.col("_vi") - 1) | changed).cast("int")
+    starts = rows.withColumn("_start", F.when(prev_vi == F.col("_vi"), F.raise_error(repeated).cast("int")).otherwise(begins))
     runs = starts.withColumn("_run", F.sum("_start").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     last_in_run = F.max("_vi").over(Window.partitionBy(*keys, "_run"))
     heads = runs.withColumn("_last", last_in_run).filter(F.col("_start") == 1)

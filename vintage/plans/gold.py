@@ -48,18 +48,22 @@ def sql_text(name: str) -> str:
 
 @dataclass
 class GoldInputs:
-    history: DataFrame
+    history: DataFrame | None
     current: DataFrame
     enriched: DataFrame
     population_yearly: DataFrame
 
 
-def gold_inputs(spark: SparkSession, base_dir: str, label: str = "gold") -> GoldInputs:
-    """Refresh the history into a new run folder and gather the silver inputs of gold."""
+def gold_inputs(spark: SparkSession, base_dir: str, history_label: str | None = None) -> GoldInputs:
+    """The silver inputs of gold. Current observations are those of the latest version; the
+    history is built, in a new run folder of that label, only for jobs that read it."""
     tables = Tables(spark, base_dir)
-    run = hist.refresh_history(spark, tables.lines(), new_run_dir(spark, label))
-    current = hist.without_validity(run.store.load(open_only=True)[0])
-    return GoldInputs(run.history, current, ref_plan.enriched(tables), pop_plan.us_yearly(tables.payloads()))
+    if history_label is None:
+        history, current = None, hist.current_snapshot(tables.lines())
+    else:
+        run = hist.refresh_history(spark, tables.lines(), new_run_dir(spark, history_label))
+        history, current = run.history, hist.current_snapshot(tables.lines())
+    return GoldInputs(history, current, ref_plan.enriched(tables), pop_plan.us_yearly(tables.payloads()))
 
 
 def yearly_stats(g: GoldInputs) -> DataFrame:

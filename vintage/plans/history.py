@@ -57,7 +57,8 @@ def stage_snapshots(lines: DataFrame, tables: TableStore) -> tuple[DataFrame, li
 
 def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.datetime]) -> DataFrame:
     """Apply snapshots in ascending version order onto the stored history, committing a new
-    state after each version. Versions already applied are skipped.
+    state after each version. The latest applied version may be replayed; earlier ones are
+    rejected.
 
     On an empty store with several versions (a first load or a rebuild), the history of all
     of them is computed once in one pass and each version's state is cut from it by filters,
@@ -97,14 +98,40 @@ def _states_from_backfill(store: HistoryStore, snapshots: DataFrame, versions: l
     return history
 
 
+def snapshot_digests(snapshots: DataFrame) -> dict[int, tuple]:
+    """Row count and checksum of every version's snapshot, whatever the order of its rows."""
+    checksum = F.sum(F.xxhash64(*obs.KEY, *obs.TRACKED).cast("decimal(38,0)"))
+    rows = snapshots.groupBy(VERSION_ID).agg(F.count("*").alias("rows"), checksum.cast("string").alias("checksum")).collect()
+    return {r[VERSION_ID]: (r["rows"], r["checksum"]) for r in rows}
+
+
 def refresh_history(spark: SparkSession, lines: DataFrame, root: str) -> HistoryRun:
+    """Bring the history stored under ``root`` up to date with all landed lines. Versions not
+    yet applied are added. If lines of an applied version came late or changed, the history
+    is built anew from all snapshots, so it never depends on when lines arrived."""
     tables = TableStore(spark, root)
+    before = tables.read("snapshot_digests") if tables.exists("snapshot_digests") else None
+    known = {r["version"]: (r["rows"], r["checksum"]) for r in before.collect()} if before is not None else {}
     snapshots, versions = stage_snapshots(lines, tables)
+    digests = snapshot_digests(snapshots)
     store = HistoryStore(spark, f"{root}/history")
-    history = apply_versions(store, snapshots, versions)
+    applied = [as_utc(v) for v in store.load(open_only=True)[1]]
+    if any(digests.get(to_micros(v)) != known.get(to_micros(v)) for v in applied):
+        history = store.commit(scd2.backfill(snapshots.drop(VERSION_ID), versions, obs.KEY, obs.TRACKED), versions)
+    else:
+        history = apply_versions(store, snapshots, [v for v in versions if not applied or as_utc(v) >= max(applied)])
+    tables.write(spark.createDataFrame([(k, *v) for k, v in digests.items()], "version bigint, rows bigint, checksum string"),
+                 "snapshot_digests")
     return HistoryRun(snapshots, versions, history, store)
 
 
+def current_snapshot(lines: DataFrame) -> DataFrame:
+    """The open rows of the history without building it: the snapshot of the latest version
+    that has passing lines. Only this version's lines are scanned in full."""
+    latest = obs.passing_lines(obs.clean_lines(lines.select("version", *obs.REQUIRED))).agg(F.max("version")).first()[0]
+    return without_validity(obs.snapshot(lines.filter(F.col("version") == F.lit(latest).cast("timestamp"))))
+
+
 def _run(spark: SparkSession, base_dir: str, label: str) -> HistoryRun:
     return refresh_history(spark, Tables(spark, base_dir).lines(), new_run_dir(spark, label))
 
@@ -122,8 +149,7 @@ def refresh_observation_history(spark: SparkSession, base_dir: str) -> DataFrame
 
 def current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open row of every key: the current state that the gold tables read."""
-    run = _run(spark, base_dir, "history")
-    return without_validity(run.store.load(open_only=True)[0])
+    return current_snapshot(Tables(spark, base_dir).lines())
 
 
 def history_as_of_version(spark: SparkSession, base_dir: str,
@@ -177,6 +203,6 @@ def restart_history_after_stop(spark: SparkSession, base_dir: str, stop_after: i
     snapshots, versions = stage_snapshots(lines, TableStore(spark, root))
     apply_versions(HistoryStore(spark, f"{root}/history"), snapshots, versions[:stop_after])
     resumed = HistoryStore(spark, f"{root}/history")
-    apply_versions(resumed, snapshots, versions)
+    apply_versions(resumed, snapshots, versions[stop_after:])
     history = apply_versions(resumed, snapshots, versions[-1:])
     return history

@@ -9,7 +9,6 @@ from vintage.operators import analytics as an
 from vintage.operators import observations as obs
 from vintage.plans import history as hist
 from vintage.plans import reference as ref_plan
-from vintage.session import new_run_dir
 from vintage.sources.tables import Tables
 
 #: Relative standard deviation asked of the distinct-count sketches (HyperLogLog++). At
@@ -20,8 +19,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = hist.refresh_history(spark, Tables(spark, base_dir).lines(), new_run_dir(spark, "monitoring"))
-    return hist.without_validity(run.store.load(open_only=True)[0])
+    return hist.current_snapshot(Tables(spark, base_dir).lines())
 
 
 def series_without_metadata(current: DataFrame, series: DataFrame) -> DataFrame:

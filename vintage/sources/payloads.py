@@ -35,7 +35,8 @@ def has_data_envelope(payload: str | Column, key: str = "data") -> Column:
 def envelope_record_count(payload: str | Column, key: str = "data") -> Column:
     """Number of elements of the top-level array ``key``; NULL when absent or not an array."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.json_array_length(F.get_json_object(p, f"$.{key}"))
+    value = F.try_variant_get(F.try_parse_json(p), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.json_array_length(F.get_json_object(p, f"$.{key}")))
 
 
 def envelope_check(payloads: DataFrame) -> DataFrame:
