@@ -1,10 +1,10 @@
 """Web archives packaged in ZIP files: writing them, and reading records without extraction.
 
-A package holds a stored (not compressed) WARC member and an index of its records. The reader
+A package holds a stored WARC member, whose records are compressed one by one, and their index. The reader
 parses the central directory, with its ZIP64 forms, to find where the members' bytes begin;
-the index then gives every record's place, and tasks read just these ranges. Members with a
-compressed record each (``.warc.gz``) are read too; archive members that are themselves
-compressed can't be read in ranges and raise an error.
+the index then gives every record's place, and tasks read just these ranges. Members of plain
+records (``.warc``) are read too; members that are compressed as a whole can't be read in
+ranges and raise an error.
 
 Pages with equal content are stored once: the one with the smallest id is a response, the
 others are revisits that refer to it. Null ids come last; of rows that repeat id and content
@@ -63,24 +63,27 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     rows = pages.select(F.col(id_col).cast("string").alias("name"), F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("hash", F.sha1(F.encode("html", "UTF-8")))
+    rows = rows.withColumn("key", F.coalesce("name", F.lit("")))
     order = F.struct(F.col("id").isNull().alias("none"), "id")
-    first = rows.groupBy("hash").agg(F.min(order).alias("first"))
-    copies = rows.withColumn("copy", F.row_number().over(Window.partitionBy("hash", "id").orderBy("url")))
+    light = rows.select("hash", "key", "id")
+    first = light.groupBy("hash").agg(F.min(order).alias("first"))
+    # Contents move once, dealt by content and id, so that one much repeated page spreads.
+    known = rows.join(light.select("hash", "key").distinct().join(first, "hash"), ["hash", "key"])
+    copy = F.row_number().over(Window.partitionBy("hash", "key").orderBy("url"))
     again = ((F.col("copy") > 1) | ~F.col("id").eqNullSafe(F.col("first.id"))) & (F.octet_length("html") >= least_bytes)
-    marked = copies.join(first, "hash").select("name", "url", "html", F.col("first.id").cast("string").alias("first"),
-                                               again.alias("again"))
+    marked = known.withColumn("copy", copy).select("name", "url", "html", F.col("first.id").cast("string").alias("first"), again.alias("again"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, base = _open(folder)
         files.create_dir(base, recursive=True)
         name, index, at = f"pages-{uuid.uuid4().hex}.wacz", [], 0
         with files.open_output_stream(f"{base}/{name}") as out, zipfile.ZipFile(out, "w") as package:
-            with package.open("archive/data.warc", "w", force_zip64=True) as archive:
+            with package.open("archive/data.warc.gz", "w", force_zip64=True) as archive:
                 for batch in batches:
                     for page_id, url, html, source, revisit in batch.itertuples(index=False):
-                        record = _record(page_id, url, html.encode(), source, revisit, date)
+                        record = gzip.compress(_record(page_id, url, html.encode(), source, revisit, date), 6, mtime=0)
                         archive.write(record)
-                        place = {"filename": "data.warc", "offset": at, "length": len(record)}
+                        place = {"filename": "data.warc.gz", "offset": at, "length": len(record)}
                         index.append(f"{quote(url or '-', safe=':/')} {date} {json.dumps(place)}\n")
                         at += len(record)
             package.writestr("indexes/index.cdxj", "".join(index))
