@@ -10,8 +10,9 @@ The search is exact and never compares all documents. A document sends its point
 places named by its rarest runs, as many as two alike documents can't both miss. How common
 runs are is estimated in a first pass; the estimate decides where work is done, not what is
 found. Equal sets are one node. Documents are first compared with one leader of each place,
-which joins large groups of near copies by as many comparisons as they have members. Only
-pairs of nodes that are still apart are then looked up in the index.
+which joins large groups of near copies by as many comparisons as they have members. Those
+still apart then try, for a few rounds, the most similar of other leaders. Only pairs of
+nodes that no link connects by then are looked up in the index, all of them.
 
 Words are runs of characters other than white space, A-Z counted as a-z. A text with fewer
 words than a run is one run. Null texts and texts without words have an empty set and are
@@ -42,6 +43,8 @@ _COUNTERS = 1 << 22
 _SLOTS = 1 << 22
 #: A task reports the counters it saw so often, and runs in so many documents are common.
 _REPORTED, _COMMON = 4, 16
+#: Rounds in which nodes still apart try other leaders, and how many each node tries in a round.
+_TRIALS, _TRIED = 2, 4
 #: Rows of the index that one piece of work looks up, as long as no place has more.
 _ROWS = 20_000
 
@@ -257,12 +260,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
         F.first("leader.n").alias("n_a"), F.first("n").alias("n_b"), F.count("*").alias("places"))
     # The pair may also meet where another node leads. If it was dropped for that, the index finds it.
     led = led.filter(F.col("places") * 8 >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    links = verify(_may_match(led, point, percent), docs, known, percent, width, id_col, text_col, folder)
+    links = verify(_may_match(led, point, percent).select("a", "b"), docs, known, percent, width, id_col, text_col, folder)
     parts = components(links, folder)
-
-    apart = met.join(parts, "node", "left").select("place", "node", F.coalesce("part", "node").alias("part"))
-    several = apart.groupBy("place").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
-    apart = _stored(apart.join(several.select("place"), "place", "left_semi"), folder, "apart")
+    apart = _stored(_still_apart(met.select("place", "node", "n"), parts), folder, "apart-0")
+    tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    for trial in range(1, _TRIALS + 1):
+        pairs = _stored(_likely_pairs(apart, point, percent, trial).join(tried, ["a", "b"], "left_anti"), folder, f"tried-{trial}")
+        links = links.union(verify(pairs, docs, known, percent, width, id_col, text_col, folder))
+        parts, tried = components(links, folder), tried.union(pairs)
+        apart = _stored(_still_apart(apart.drop("part"), parts), folder, f"apart-{trial}")
     pieces = 1 + apart.count() // _ROWS
 
     def lookup(table: pa.Table) -> pa.Table:
@@ -273,7 +279,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
         lookup, "a bigint, b bigint, n_a bigint, n_b bigint, places bigint")
     more = more.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.sum("places").alias("places"))
     more = more.filter(F.col("places") >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    more = more.join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    more = more.join(tried, ["a", "b"], "left_anti")
     links = links.union(verify(more, docs, known, percent, width, id_col, text_col, folder))
     parts = components(links, folder)
 
@@ -288,14 +294,35 @@ def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(-1, GROUPS).astype(np.int64)
 
 
+def _still_apart(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows with the ``part`` of their node, at places where nodes of several parts meet."""
+    rows = rows.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    several = rows.groupBy("place").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
+    return rows.join(several.select("place"), "place", "left_semi")
+
+
+def _likely_pairs(apart: DataFrame, point: DataFrame, percent: int, trial: int) -> DataFrame:
+    """For every node the most similar leaders from other parts, by their points. Each place has
+    a leader drawn by a hash, so a node that has several places meets several leaders."""
+    drawn = F.struct(F.xxhash64("place", "node", F.lit(trial)).alias("draw"), "node", "part", "n")
+    leaders = apart.groupBy("place").agg(F.min(drawn).alias("leader"))
+    pairs = apart.join(leaders, "place").filter((F.col("part") != F.col("leader.part")) & _overlapping(F.col("n"), F.col("leader.n"), percent))
+    pairs = _may_match(pairs.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct(), point, percent)
+    best = Window.partitionBy("b").orderBy(F.desc("likeness"), "a")
+    pairs = pairs.withColumn("order", F.row_number().over(best)).filter(F.col("order") <= _TRIED)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _may_match(pairs: DataFrame, point: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose points allow their sets to be alike."""
+    """Those pairs whose points allow their sets to be alike, and their ``likeness``: the
+    largest share of runs in common that the points allow."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = _points(batch.column(2)), _points(batch.column(3))
-            keep = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
+            shared, sizes = np.minimum(x, y).sum(1), x.sum(1) + y.sum(1)
+            rows = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared / (sizes - shared))], ["a", "b", "likeness"])
+            yield rows.filter(pa.array((100 + percent) * shared >= percent * sizes))
 
     both = pairs.join(point.withColumnsRenamed({"node": "a", "point": "x"}), "a").join(
         point.withColumnsRenamed({"node": "b", "point": "y"}), "b").select("a", "b", "x", "y")
-    return both.mapInArrow(bound, "a bigint, b bigint")
+    return both.mapInArrow(bound, "a bigint, b bigint, likeness double")
