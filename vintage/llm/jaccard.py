@@ -11,8 +11,9 @@ places named by its rarest runs, as many as two alike documents can't both miss.
 runs are is estimated in a first pass; the estimate decides where work is done, not what is
 found. Equal sets are one node. Documents are first compared with one leader of each place,
 which joins large groups of near copies by as many comparisons as they have members. Those
-still apart then try, for a few rounds, the most similar of other leaders. Only pairs of
-nodes that no link connects by then are looked up in the index, all of them.
+still apart then try the most similar of other leaders, round by round, for as long as that
+finds links. Only pairs of nodes that no link connects by then are looked up in the index,
+all of them.
 
 Words are runs of characters other than white space, A-Z counted as a-z. A text with fewer
 words than a run is one run. Null texts and texts without words have an empty set and are
@@ -22,6 +23,7 @@ by a 64-bit hash.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator
 
@@ -43,8 +45,8 @@ _COUNTERS = 1 << 22
 _SLOTS = 1 << 22
 #: A task reports the counters it saw so often, and runs in so many documents are common.
 _REPORTED, _COMMON = 4, 16
-#: Rounds in which nodes still apart try other leaders, and how many each node tries in a round.
-_TRIALS, _TRIED = 2, 4
+#: Leaders that a node still apart tries in a round; rounds go on while this share of the tried pairs links.
+_TRIED, _WORTH = 8, 0.05
 #: Rows of the index that one piece of work looks up, as long as no place has more.
 _ROWS = 20_000
 
@@ -264,11 +266,14 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     parts = components(links, folder)
     apart = _stored(_still_apart(met.select("place", "node", "n"), parts), folder, "apart-0")
     tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    for trial in range(1, _TRIALS + 1):
+    for trial in itertools.count(1):
         pairs = _stored(_likely_pairs(apart, point, percent, trial).join(tried, ["a", "b"], "left_anti"), folder, f"tried-{trial}")
-        links = links.union(verify(pairs, docs, known, percent, width, id_col, text_col, folder))
-        parts, tried = components(links, folder), tried.union(pairs)
+        found = verify(pairs, docs, known, percent, width, id_col, text_col, folder)
+        links, tried = links.union(found), tried.union(pairs)
+        parts = components(links, folder)
         apart = _stored(_still_apart(apart.drop("part"), parts), folder, f"apart-{trial}")
+        if found.count() <= _WORTH * pairs.count():
+            break
     pieces = 1 + apart.count() // _ROWS
 
     def lookup(table: pa.Table) -> pa.Table:
