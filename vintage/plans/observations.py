@@ -65,11 +65,11 @@ def duplicate_snapshot_keys(lines: DataFrame) -> DataFrame:
 def _latest_version_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest landed version of each source object, each (file, line) once.
 
-    The latest version per object is a tiny aggregate (one row per object) joined back on
-    the object, which stays a broadcast join even when one object holds most lines; a
-    file landed twice collapses on (file, line)."""
-    latest = lines.groupBy("source_object").agg(F.max("version").alias("_latest"))
-    picked = lines.join(latest, "source_object").filter(F.col("version") == F.col("_latest"))
+    The latest version per object has one row per listed file, so it is broadcast and raw
+    lines are not shuffled for the join, even when one object holds most of them; a file
+    landed twice collapses on (file, line)."""
+    latest = lines.groupBy("source_object").agg(F.max("version").alias("version"))
+    picked = lines.join(F.broadcast(latest), ["source_object", "version"])
     return picked.dropDuplicates(["source_file", "line_no"])
 
 
