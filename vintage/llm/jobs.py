@@ -33,7 +33,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled as good than like all documents."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id")
-    models = lm_scoring.matched_models(docs.join(good, "doc_id", "left_semi"), docs)
+    models = lm_scoring.matched_models(lm_scoring.with_ids(docs.select("doc_id", "text"), good), docs)
     return lm_scoring.score(docs, models)
 
 

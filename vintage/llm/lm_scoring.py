@@ -1,109 +1,180 @@
 """Scoring documents by cross-entropy difference between two language models.
 
 The target model is learned from documents of the wanted kind, the background model from
-all documents. They are matched: one vocabulary, the same order and smoothing, and counts
-scaled to the same amount of text. Tokens are characters, put into 64 classes; a token's
-loss depends on the two before it. A document's score is its mean loss under the target
-model minus that under the background model: the lower, the more it is like the target.
-
-Counts come from all text. Since the vocabulary is fixed, a model has at most 64^3 numbers,
-whatever the amount of text, and can be sent to every task. Null and empty texts have no
-tokens and a null score. Without any target text all scores are 0.
+all documents. They are matched: one vocabulary, the same smoothing, and counts scaled to the
+same amount of text. Tokens are words; a word's loss depends on the word before it. A
+document's score is its mean loss under the target model minus that under the background
+model: the lower, the more it is like the target.
+
+The vocabulary holds the words that make up at least one ``VOCABULARY``-th of the background;
+all others count as one unknown word. Counts come from all text, and the table of word pairs
+grows with it. Pairs that make up at least one ``FREQUENT``-th of the background, so at most
+that many, go to every task. A document's other pairs are joined with the table; since none of
+them is frequent, none makes a hot key.
+
+Words are runs of characters other than white space, A-Z counted as a-z. Null texts and texts
+without words have 0 tokens and a null score. Without any target text all scores are 0.
+Repeated rows each get a row of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintage.llm.arrays import slices, utf8
+from vintage.llm.arrays import slices, utf8, word_hashes
+from vintage.session import new_run_dir
+
+VOCABULARY, FREQUENT = 1 << 16, 1 << 20
+#: A pair is its first word's number times this plus its second word's.
+_FIRST = 1 << 17
+#: Ids that are looked for are marked in so many bits, in groups of 64.
+_BITS = 1 << 24
+#: Pairs count as if this many more tokens had followed the first word, spread like all words.
+_PRIOR = 5.0
+
+
+class Models(NamedTuple):
+    vocabulary: np.ndarray  # sorted hashes of words; word 0 is any other, the last number begins a text
+    alone: np.ndarray  # by model and word: its probability whatever comes before
+    before: np.ndarray  # by model and word: how many tokens follow it
+    frequent: np.ndarray  # frequent pairs, sorted
+    losses: np.ndarray  # by model and frequent pair
+    rare: DataFrame  # of other pairs the losses ``target`` and ``background``, less those of a pair never seen
+
+
+def _pairs(data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every word of the texts with the one before it, and where each text's words begin."""
+    words, at = word_hashes(data, offsets)
+    place = np.searchsorted(vocabulary, words)
+    known = np.append(vocabulary, np.uint64(0))[place] == words
+    number = np.where(known & (place < len(vocabulary)), place + 1, 0)
+    before = np.empty_like(number)
+    before[1:] = number[:-1]
+    before[at[:-1][at[:-1] < at[1:]]] = len(vocabulary) + 1
+    return before * _FIRST + number, at
+
+
+def _counted(docs: DataFrame, text_col: str, keys) -> DataFrame:
+    """How often each of the ``keys`` of a slice of texts occurs in all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in slices(*utf8(batch.column(0))):
+                key, n = np.unique(keys(data, offsets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
-CLASSES = 64
+    return docs.select(text_col).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _token_classes() -> np.ndarray:
-    """The class of every byte: 0 begins a text, then the letters a-z, capitals, digits,
-    space, line break, full stop and comma; other bytes share the upper half."""
-    table = 32 + np.arange(256) % 32
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[ord("A"):ord("Z") + 1] = 27
-    table[ord("0"):ord("9") + 1] = 28
-    table[[ord(c) for c in " \n.,"]] = [29, 30, 31, 31]
-    return table.astype(np.int32)
+def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents whose id is among ``ids``. A bitmap of fixed size leaves most others where
+    they are. There is no bound on the number of ids, so the rest is joined without a broadcast."""
+    slot = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(_BITS))
+    marked = ids.select((slot / 64).cast("int").alias("place"), F.expr("1L").alias("one"), (slot % 64).cast("int").alias("shift"))
+    marked = marked.groupBy("place").agg(F.bit_or(F.call_function("shiftleft", "one", "shift")).alias("bits")).toPandas()
+    bits = np.zeros(_BITS // 64, np.int64)
+    bits[marked["place"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(batch.num_columns - 1).to_numpy()
+            yield batch.filter(pa.array((shared.value[slots // 64] >> (slots % 64)) & 1 == 1))
 
-_TOKEN = _token_classes()
+    rows = docs.withColumn("_slot", slot)
+    return rows.mapInArrow(likely, rows.schema).drop("_slot").join(ids.select(id_col).hint("merge"), id_col, "left_semi")
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The number of every token together with the two before it, in its own text."""
-    token = _TOKEN[data]
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-    before, earlier = np.zeros_like(token), np.zeros_like(token)
-    before[1:] = token[:-1]
-    before[heads] = 0
-    earlier[1:] = before[:-1]
-    earlier[heads] = 0
-    return (earlier * CLASSES + before) * CLASSES + token
+def matched_models(target: DataFrame, background: DataFrame, text_col: str = "text", vocabulary: int = VOCABULARY,
+                   frequent: int = FREQUENT) -> Models:
+    """The target and the background model, learned from all their texts."""
+    spark = background.sparkSession
+    folder = new_run_dir(spark, "models")
 
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-def gram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often every three tokens follow each other in all texts: ``gram`` and ``n``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in slices(*utf8(batch.column(0))):
-                total += np.bincount(_grams(data, offsets), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+    words = stored(_counted(background, text_col, lambda data, offsets: word_hashes(data, offsets)[0]), "words")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    known = np.sort(words.filter(F.col("n") * vocabulary >= total).toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+
+    def pairs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _pairs(data, offsets, known)[0]
+
+    both = [_counted(docs, text_col, pairs).select("key", *(F.col("n") if i == k else F.lit(0).cast("bigint") for k in range(2)))
+            for i, docs in enumerate((target, background))]
+    table = both[0].union(both[1]).toDF("key", "n_target", "n_background")
+    table = stored(table.groupBy("key").agg(F.sum("n_target").alias("n_target"), F.sum("n_background").alias("n_background")), "pairs")
 
-    parts = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram bigint, n bigint")
-    return parts.groupBy("gram").agg(F.sum("n").alias("n"))
+    def summed(word) -> np.ndarray:
+        rows = table.groupBy(word.cast("int").alias("word")).agg(F.sum("n_target"), F.sum("n_background")).toPandas().to_numpy(np.int64)
+        out = np.zeros((2, len(known) + 2))
+        out[:, rows[:, 0]] = rows[:, 1:].T
+        return out
 
+    alone, before = summed(F.col("key") % _FIRST), summed(F.floor(F.col("key") / _FIRST))
+    sizes = alone.sum(1, keepdims=True)
+    scale = sizes.min() / np.maximum(sizes, 1)
+    alone, before = (alone * scale + 1) / (sizes.min() + alone.shape[1]), before * scale
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, *counts = (column.to_numpy() for column in batch.columns)
+            unseen = pair_losses(key, np.zeros((2, len(key))), alone, before)
+            gain = pair_losses(key, np.stack(counts) * scale, alone, before) - unseen
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x.astype(np.float32)) for x in gain)], ["key", "target", "background"])
 
-def losses(counts: np.ndarray, prior: float = 5.0) -> np.ndarray:
-    """The loss of every token after the two before it. Each order's counts are added to
-    ``prior`` tokens spread as the order below says."""
-    three = counts.reshape(CLASSES, CLASSES, CLASSES).astype(np.float64)
-    two, one = three.sum(0), three.sum((0, 1))
-    p = (one + 1) / (one.sum() + CLASSES)
-    p = (two + prior * p) / (two.sum(-1, keepdims=True) + prior)
-    p = (three + prior * p) / (three.sum(-1, keepdims=True) + prior)
-    return -np.log(p).ravel().astype(np.float32)
+    often = F.col("n_background") * frequent >= total
+    rows = table.filter(often).orderBy("key").toPandas()
+    key = rows["key"].to_numpy(np.int64)
+    losses = pair_losses(key, rows[["n_target", "n_background"]].to_numpy(np.float64).T * scale, alone, before)
+    return Models(known, alone, before, key, losses, table.filter(~often).mapInArrow(weigh, "key bigint, target float, background float"))
 
 
-def matched_models(target: DataFrame, background: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Losses of the target and of the background model, learned from all their texts."""
-    both = []
-    for docs in (target, background):
-        rows, counts = gram_counts(docs, text_col).toPandas(), np.zeros(CLASSES ** 3)
-        counts[rows["gram"].to_numpy(np.int64)] = rows["n"]
-        both.append(counts)
-    least = min(counts.sum() for counts in both)
-    return tuple(losses(counts * (least / counts.sum() if least else 0.0)) for counts in both)
+def pair_losses(key: np.ndarray, counts: np.ndarray, alone: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """By model, the loss of each pair's second word after its first."""
+    first, second = key // _FIRST, key % _FIRST
+    return -np.log((counts + _PRIOR * alone[:, second]) / (before[:, first] + _PRIOR))
 
 
-def score(docs: DataFrame, models: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every document ``tokens``, its mean losses and their difference ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(tuple(models[:-1]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, alone, before, frequent, losses = shared.value
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            means = np.full((2, len(batch)), np.nan)
-            for first, last, part, at in slices(data, offsets):
-                grams, size = _grams(part, at), np.diff(at)
-                for mean, loss in zip(means, shared.value):
-                    total = np.concatenate([[0.0], np.cumsum(loss[grams], dtype=np.float64)])
-                    mean[first:last][size > 0] = np.diff(total[at])[size > 0] / size[size > 0]
-            columns = [pa.array(x, from_pandas=True) for x in (*means, means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), *columns],
-                                             [id_col, "tokens", "target_loss", "background_loss", "score"])
+            for first, last, data, offsets in slices(*utf8(batch.column(1))):
+                key, at = _pairs(data, offsets, vocabulary)
+                place = np.searchsorted(frequent, key)
+                often = np.append(frequent, -1)[place] == key
+                loss = np.empty((2, len(key)))
+                loss[:, often] = losses[:, place[often]]
+                rare = key[~often]
+                loss[:, ~often] = pair_losses(rare, np.zeros((2, len(rare))), alone, before)
+                sums = np.diff(np.concatenate([np.zeros((2, 1)), np.cumsum(loss, axis=1)], axis=1)[:, at], axis=1)
+                ends = np.concatenate([[0], np.cumsum(~often)])[at]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, last - first), pa.array(np.diff(at)), *(pa.array(x) for x in sums),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare))], ["id", "tokens", "target", "background", "rare"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        each, f"`{id_col}` {kind}, tokens bigint, target_loss double, background_loss double, score double")
+    rows = docs.select(id_col, text_col).mapInArrow(each, f"id {kind}, tokens bigint, target double, background double, rare array<bigint>")
+    # Stored, so that a row keeps its number if a task runs again.
+    rows, folder = rows.withColumn("row", F.monotonically_increasing_id()), new_run_dir(spark, "scores")
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    more = rows.select("row", F.explode("rare").alias("key")).join(models.rare, "key").select("row", "target", "background")
+    summed = rows.drop("rare").unionByName(more, allowMissingColumns=True).groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias(id_col), F.max("tokens").alias("tokens"),
+        *(F.sum(name).alias(name) for name in ("target", "background")))
+    mean = {name: F.when(F.col("tokens") > 0, F.col(name) / F.col("tokens")) for name in ("target", "background")}
+    return summed.select(id_col, "tokens", mean["target"].alias("target_loss"), mean["background"].alias("background_loss"),
+                         (mean["target"] - mean["background"]).alias("score"))
