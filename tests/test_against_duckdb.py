@@ -9,13 +9,15 @@ import math
 import duckdb
 import pytest
 
-from vintage.plans import directory, gold, history, monitoring, observations, population, reference
+from vintage.plans import directory, downloads, gold, history, monitoring, observations, population, reference
 from vintage.plans import directory_duckdb as dsql
 from vintage.plans import gold_duckdb as gsql
 from vintage.plans import observations_duckdb as osql
 from vintage.plans import reference_duckdb as rsql
 
 CASES = {
+    "landed_downloads": (downloads.land_downloads_job, dsql.LAND_DOWNLOADS),
+    "seasonal_pairs": (gold.seasonal_pair_gap_job, gsql.SEASONAL_PAIR_GAP),
     "snapshots": (observations.curate_observation_snapshots, osql.SNAPSHOTS),
     "observation_expectations": (observations.observation_expectations_job, osql.OBSERVATION_EXPECTATIONS),
     "rejected_lines": (observations.rejected_observation_lines, osql.REJECTED_OBSERVATION_LINES),

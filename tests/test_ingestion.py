@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintage.operators import manifest as mf
+from vintage.plans.downloads import land_downloads
 from vintage.plans.ingestion import fetch_decisions, ingest_population
 from vintage.plans.runs import ingest_directory, refresh_all
 from vintage.sources.landing import land_files
+from vintage.sources.store import TableStore
 from vintage.sources.tsv import read_tsv
 
 MANIFEST_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in mf.MANIFEST_SCHEMA.fields)
@@ -79,8 +81,8 @@ def test_directory_change_types_and_manifest(spark, scratch):
         manifest_row("population_api", "population.json"),
     ], MANIFEST_DDL)
     # Made-up bytes served for the objects that need a download.
-    downloads = spark.createDataFrame([("new.obj", b"new"), ("back.obj", b"back"), ("changed.obj", b"changed"),
-                                       ("touched.obj", b"touched")], "source_object string, content binary")
+    downloads = spark.createDataFrame([("new.obj", b"new", 3), ("back.obj", b"back", None), ("changed.obj", b"changed", 7),
+                                       ("touched.obj", b"touched", 7)], "source_object string, content binary, listed_size bigint")
     out = ingest_directory(spark, pages, manifest, downloads, f"{scratch}/dir")
     kinds = {r.source_object: r.change_type for r in out["changes"].collect()}
     assert kinds == {"new.obj": "new", "back.obj": "reactivated", "changed.obj": "changed_candidate",
@@ -101,6 +103,26 @@ def test_directory_change_types_and_manifest(spark, scratch):
     assert len(landed) == 3 and all(Path(f"{scratch}/dir/landing/{p}").exists() for p in landed)
 
 
+def test_truncated_download_fails_the_ingestion(spark, scratch):
+    html = '3/6/2025  8:30 AM   10 <A HREF="/n">new.obj</A>'
+    pages = spark.createDataFrame([(1, T0, "https://example.invalid/", html)], "page_id long, crawled_at timestamp, base_url string, html string")
+    downloads = spark.createDataFrame([("new.obj", b"cut", 10)], "source_object string, content binary, listed_size bigint")
+    with pytest.raises(Exception, match="size differs from the listing"):
+        ingest_directory(spark, pages, spark.createDataFrame([], MANIFEST_DDL), downloads, scratch)
+
+
+def test_downloads_land_when_complete_and_changed(spark, scratch):
+    # Made-up downloads: complete, cut short, same again, changed, back to the first, size unknown.
+    texts = [("é1", 3), ("é", 3), ("é1", 3), ("two", 3), ("é1", 3), ("é1", None)]
+    rows = [(i, "a", T0 + dt.timedelta(microseconds=i), size, text) for i, (text, size) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "download_id bigint, source_object string, requested_at timestamp, listed_size bigint, content string")
+    got = {r.download_id: r for r in land_downloads(spark, table, scratch).collect()}
+    assert [got[i].outcome for i in range(6)] == ["landed", "rejected", "unchanged", "landed", "landed", "unchanged"]
+    for i in (0, 3, 4):
+        assert Path(f"{scratch}/landing/{got[i].volume_path}").read_bytes() == texts[i][0].encode()
+    assert [r.download_id for r in TableStore(spark, scratch).read("quarantine").collect()] == [1]
+
+
 def test_landing_is_write_once(spark, scratch):
     rows = spark.createDataFrame([("a/v=1/a", "one")], "file_path string, content string")
     assert [r.outcome for r in land_files(rows, scratch).collect()] == ["written"]

@@ -11,7 +11,7 @@ from vintage.operators import manifest as mf
 from vintage.plans import history as hist
 from vintage.plans import ingestion
 from vintage.sources.listing import extract_listing
-from vintage.sources.payloads import envelope_check
+from vintage.sources.payloads import canonical_groups, envelope_check
 from vintage.sources.tables import Tables
 
 V1, V2 = (dt.datetime(2025, m, 1, tzinfo=dt.timezone.utc) for m in (3, 6))
@@ -73,3 +73,17 @@ def test_numeric_references_in_listings(spark):
     html = "1/2/2025&#160; 8:30 AM 12 <A HREF='x'>a&#46;b&#x2E;c</A>"
     page = spark.createDataFrame([(1, V1, "u/", html)], "page_id bigint, crawled_at timestamp, base_url string, html string")
     assert [r.source_object for r in extract_listing(page).collect()] == ["a.b.c"]
+
+
+def test_names_with_spaces_are_no_entries(spark):
+    html = "1/2/2025 8:30 AM 12 <A HREF='x'>my file.txt</A><br>1/2/2025 8:30 AM 12 <A HREF='y'> y.txt </a >"
+    page = spark.createDataFrame([(1, V1, "u/", html)], "page_id bigint, crawled_at timestamp, base_url string, html string")
+    assert [r.source_object for r in extract_listing(page).collect()] == ["y.txt"]
+
+
+def test_json_numbers_are_equal_by_value(spark):
+    texts = ['{"a":1e2}', '{"a":100}', '{"a":1.0E+2}', '{"a":100.0}', '{"a":"1e2"}', '{"a":"100.0"}', '{"a":1e10}', '{"a":10000000000}',
+             '{"a":-15e-4,"b":"x\\"1.0"}', '{"b":"x\\"1.0","a":-0.0015}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "fetch_id bigint, payload string")
+    groups = {r.fetch_id: r.canonical_group for r in canonical_groups(rows).collect()}
+    assert groups == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 8}

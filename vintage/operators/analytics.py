@@ -28,6 +28,19 @@ def yearly_sums(current: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("quarter_count")))
 
 
+def seasonal_pairs(current: DataFrame) -> DataFrame:
+    """Yearly sums of codes published both seasonally adjusted (``PRS``) and unadjusted
+    (``PRU``), and their gap, which is taken exactly: one sum with the second part negated."""
+    kind, value = F.substring("series_id", 1, 3), F.col("value")
+    adjusted = kind == "PRS"
+    rows = quarterly_rows(current).filter(kind.isin("PRS", "PRU"))
+    out = rows.groupBy(F.expr("substring(series_id, 4)").alias("code"), "year").agg(
+        exact_sum(F.when(adjusted, value)).alias("adjusted_sum"), exact_sum(F.when(~adjusted, value)).alias("unadjusted_sum"),
+        exact_sum(F.when(adjusted, value).otherwise(-value)).alias("gap"),
+        F.count_if(adjusted).alias("adjusted_quarters"), F.count_if(~adjusted).alias("unadjusted_quarters"))
+    return out.filter("adjusted_quarters > 0 and unadjusted_quarters > 0")
+
+
 def label_yearly(yearly: DataFrame, enriched: DataFrame) -> DataFrame:
     """Adds the label and three texts by series; an unknown series keeps NULL labels."""
     labels = enriched.select("series_id", *LABEL_COLUMNS)

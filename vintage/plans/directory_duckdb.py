@@ -96,3 +96,15 @@ SELECT source_object, volume_path,
          || '_raw' AS table_name
 FROM ({ACTIVE_SOURCES})
 """
+
+LAND_DOWNLOADS = """
+SELECT download_id, source_object, requested_at, actual_size, content_hash, outcome,
+       CASE WHEN outcome = 'landed' THEN 'raw/px/' || source_object || '/v=' || strftime(requested_at, '%Y%m%dT%H%M%S%f') || '/' || source_object END AS volume_path
+FROM (
+  SELECT *, CASE WHEN NOT complete THEN 'rejected'
+                 WHEN content_hash = lag(content_hash) OVER (PARTITION BY source_object, complete ORDER BY requested_at) THEN 'unchanged'
+                 ELSE 'landed' END AS outcome
+  FROM (SELECT *, strlen(content) AS actual_size, sha256(content) AS content_hash, listed_size IS NULL OR listed_size = strlen(content) AS complete
+        FROM object_downloads)
+)
+"""

@@ -239,3 +239,9 @@ def publish_views(us: DataFrame, best: DataFrame, analysis: DataFrame) -> dict[s
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
+
+
+def seasonal_pair_gap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both publications of a code are read as one input, so they are of the same version."""
+    tables = Tables(spark, base_dir)
+    return an.seasonal_pairs(hist.current_snapshot(tables.lines().unionByName(tables("pr_counterpart_lines"))))

@@ -124,3 +124,15 @@ SELECT series_id, year, annual_value, quarter_count,
             THEN (annual_value - prev_value) / abs(prev_value) END AS relative_change
 FROM l
 """
+
+_BOTH_PUBLICATIONS = LATEST_SNAPSHOT.replace(
+    "pr_data_lines", "(SELECT * FROM pr_data_lines UNION ALL BY NAME SELECT * FROM pr_counterpart_lines)")
+
+SEASONAL_PAIR_GAP = f"""
+WITH q AS (SELECT substr(series_id, 4) AS code, substr(series_id, 1, 3) AS kind, year, period, value FROM ({_BOTH_PUBLICATIONS})
+           WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04') AND substr(series_id, 1, 3) IN ('PRS', 'PRU')),
+s AS (SELECT code, year, kind, {_EXACT_SUM} AS total, count(DISTINCT period) AS quarters FROM q GROUP BY ALL),
+g AS (SELECT code, year, {_EXACT_SUM} AS gap FROM (SELECT code, year, CASE WHEN kind = 'PRS' THEN value ELSE -value END AS value FROM q) GROUP BY ALL)
+SELECT a.code, a.year, a.total AS adjusted_sum, u.total AS unadjusted_sum, g.gap, a.quarters AS adjusted_quarters, u.quarters AS unadjusted_quarters
+FROM s a JOIN s u ON a.code = u.code AND a.year = u.year AND a.kind = 'PRS' AND u.kind = 'PRU' JOIN g ON g.code = a.code AND g.year = a.year
+"""

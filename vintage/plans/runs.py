@@ -18,7 +18,7 @@ from vintage.plans.ingestion import API_OBJECT, ingest_population
 from vintage.session import new_run_dir
 from vintage.sources.landing import land_files
 from vintage.sources.payloads import fingerprint_content, read_json_records
-from vintage.sources.store import TableStore, path_exists
+from vintage.sources.store import TableStore
 from vintage.sources.tables import Tables
 
 
@@ -62,7 +62,8 @@ def ingest_directory(spark: SparkSession, pages: DataFrame, manifest: DataFrame,
                      root: str) -> dict[str, DataFrame]:
     """Crawl, compare, fetch and hash candidates, land new versions, merge the manifest.
 
-    ``downloads`` holds ``source_object, content`` (binary) of what the source serves now;
+    ``downloads`` holds ``source_object, content`` (binary) of what the source serves now and
+    ``listed_size``; content of another size is a truncated download and fails the run;
     only candidates are read from it, and content stays on the executors: hashes, landing
     and the manifest merge are joins on the object name."""
     listing_df = dirp.listing(pages)
@@ -76,7 +77,8 @@ def ingest_directory(spark: SparkSession, pages: DataFrame, manifest: DataFrame,
 
     candidates = changes.filter(F.col("change_type").isin(mf.FETCH_TYPES)).select("source_object", "change_type")
     fetched = mf.content_changes(
-        fingerprint_content(candidates.join(downloads.select("source_object", "content"), "source_object")),
+        fingerprint_content(candidates.join(downloads.select("source_object", "content", "listed_size"), "source_object"),
+                            expected_size_col="listed_size").drop("listed_size"),
         manifest)
     # Reactivated objects always land; others land when their hash is new.
     must_land = (F.col("change_type") != "changed_candidate") | F.col("content_changed")
@@ -126,10 +128,10 @@ def refresh_all(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     landed_path = (mf.manifest_state(api["manifest"], mf.API_SOURCE, API_OBJECT)
                    .select("volume_path").first()[0])
     landed_file = f"{root}/population_api/landing/{landed_path}"
-    if landed_path and path_exists(spark, landed_file):
+    if landed_path:
         records = read_json_records(spark, [landed_file])
     else:
-        # Nothing landed in this run: the stored version is the latest payload with data.
+        # Nothing ever landed, so there is no file to read.
         records = pop_ops.latest_records(t.payloads())
     population = store.write(pop_ops.curate_population(pop_ops.clean_records(records), keep_index=True),
                              "population")

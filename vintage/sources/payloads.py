@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 RECORD_SCHEMA = ("struct<data: array<struct<`Nation ID`: string, Nation: string, "
                  "Year: string, Population: string>>>")
 
+#: JSON text cut into strings, numbers and what stands between them.
+JSON_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.]*+(?:E-?[0-9]++)?|[^"0-9-]++'
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -58,9 +61,18 @@ def canonical_json(payload: str | Column) -> Column:
     Equal JSON values give equal text; NULL when the text is not valid JSON.
 
     Goes through the VARIANT type, whose objects keep their keys sorted, so key order and
-    layout of the input do not matter."""
+    layout of the input do not matter. Numbers written with an exponent come back from it as
+    doubles (``100.0``, ``1.0E10``); they are written out like all others."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.to_json(F.try_parse_json(p))
+    text = F.to_json(F.try_parse_json(p))
+    pieces = F.regexp_extract_all(text, F.lit(JSON_PIECES), F.lit(0))
+
+    def plain(piece: Column) -> Column:
+        digits = F.coalesce(piece.try_cast("decimal(38,18)").cast("string"), piece.try_cast("decimal(38,0)").cast("string"))
+        short = F.when(digits.contains("."), F.regexp_replace(digits, r"\.?0+$", "")).otherwise(digits)
+        return F.when(piece.rlike(r"^-?[0-9]") & piece.rlike(r"\.0$|E"), F.coalesce(short, piece)).otherwise(piece)
+
+    return F.when(text.rlike(r"[0-9](\.0|E)"), F.array_join(F.transform(pieces, plain), "")).otherwise(text)
 
 
 def canonical_fingerprint(payloads: DataFrame, content_col: str = "payload") -> DataFrame:
