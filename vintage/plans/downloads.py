@@ -1,12 +1,14 @@
-"""Downloaded files: complete ones land as new versions, incomplete ones are set aside."""
+"""Downloaded files: complete ones land as new versions and become tables, incomplete ones are
+set aside."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vintage.operators.manifest import version_stamp
-from vintage.plans.directory import PX_LANDING_DIR
+from vintage.functions.text import slug
+from vintage.operators.manifest import bronze_table_names, version_stamp
+from vintage.plans.directory import PX_LANDING_DIR, check_table_names
 from vintage.session import new_run_dir
 from vintage.sources.landing import land_files
 from vintage.sources.store import TableStore
@@ -42,3 +44,44 @@ def land_downloads(spark: SparkSession, downloads: DataFrame, root: str) -> Data
 
 def land_downloads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_downloads(spark, read_table(spark, base_dir, "object_downloads"), new_run_dir(spark, "downloads"))
+
+
+def latest_files(downloads: DataFrame) -> DataFrame:
+    """The latest complete download of every object as a table: ``table_name, source_object``,
+    the ``names`` of the header's fields and its ``lines``. A field without a name is no column;
+    two of one name fail the run."""
+    complete = download_outcomes(downloads).filter("outcome <> 'rejected'")
+    latest = complete.groupBy("source_object").agg(F.max_by("download_id", F.struct("requested_at", "download_id")).alias("download_id"))
+    text = F.regexp_replace("content", r"\n\z", "")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"\r\z", ""))
+    files = bronze_table_names(latest.join(downloads.select("download_id", "content"), "download_id").select("source_object", lines.alias("lines")))
+    names = F.transform(F.split(F.col("lines")[0], "\t"), slug)
+    named = F.filter(names, lambda name: name != "")
+    clash = F.concat(F.lit("two header names become one in "), "source_object")
+    checked = F.when(F.size(F.array_distinct(named)) == F.size(named), names).otherwise(F.raise_error(clash).cast("array<string>"))
+    return files.select("table_name", "source_object", checked.alias("names"), F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))).alias("lines"))
+
+
+def load_latest_files(spark: SparkSession, downloads: DataFrame, root: str) -> DataFrame:
+    """Writes every object's latest complete file as an all-text table and returns a profile of
+    its columns. Tables with equal columns are written together, each to its own folder
+    ``root/files/<layout>/table_name=<name>``, so there are as many writes as headers differ."""
+    files = TableStore(spark, root).write(latest_files(downloads), "latest_files")
+    check_table_names(files)
+    layouts = [row.names for row in files.select("names").distinct().orderBy("names").collect()]
+    line = files.select("*", F.explode("lines").alias("line")).withColumn("fields", F.split("line", "\t"))
+    for number, names in enumerate(layouts):
+        columns = [F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names) if name]
+        if columns:
+            same = line.filter(F.col("names") == F.array(*map(F.lit, names)))
+            same.select("table_name", *columns).write.partitionBy("table_name").parquet(f"{root}/files/{number}")
+
+    cells = files.select("table_name", "source_object", "names", F.explode_outer("lines").alias("line")).select(
+        "table_name", "source_object", "line", F.split("line", "\t").alias("fields"), F.posexplode("names").alias("place", "column_name"))
+    value = F.nullif(F.get("fields", F.col("place")), F.lit(""))
+    return cells.filter("column_name <> ''").groupBy("table_name", "column_name", "source_object", (F.col("place") + 1).alias("position")).agg(
+        F.count("line").alias("rows"), F.count(value).alias("filled"), F.min(value).alias("min_text"), F.max(value).alias("max_text"))
+
+
+def load_latest_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_latest_files(spark, read_table(spark, base_dir, "object_downloads"), new_run_dir(spark, "downloaded-files"))
