@@ -1,6 +1,8 @@
 """Removing passages that repeat across documents, found by winnowing over line hashes.
 
-A window is the shortest run of lines that begins at a line and holds ``min_words`` words.
+A window is the shortest run of lines that begins or ends at a line and holds ``min_words``
+words. Those that begin at the lines of a passage cover it but for its last lines, and the one
+that ends with the passage covers these, so a match reaches both ends of what is repeated.
 The line with the least hash in a window is the window's fingerprint. Two copies of a
 passage hold equal windows, and so choose the same fingerprints, wherever they stand: no
 repeated passage of ``min_words`` words in whole lines is missed. Fingerprints seen at one
@@ -31,11 +33,18 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     document = Window.partitionBy("_id", "_copy")
     before = document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    reach = document.orderBy("start").rangeBetween(0, min_words - 1)
-    windows = lines.select("_id", "_copy", F.col("line").alias("first"), F.max("line").over(reach).alias("last"),
-                           F.sum("words").over(reach).alias("words"),
-                           F.collect_list(F.struct("hash", "line")).over(reach).alias("lines"))
-    windows = windows.filter(F.col("words") >= min_words).select(
+    lines = lines.withColumn("end", F.col("start") + F.col("words"))
+
+    def window(reach, words):
+        run = F.struct(F.min("line").over(reach).alias("first"), F.max("line").over(reach).alias("last"),
+                       F.collect_list(F.struct("hash", "line")).over(reach).alias("lines"))
+        return F.when(words >= min_words, run)
+
+    ahead = document.orderBy("start").rangeBetween(0, min_words - 1)
+    behind = document.orderBy("end").rangeBetween(1 - min_words, 0)
+    # A run that is too short without its last line is the window that begins at its first line.
+    both = F.array(window(ahead, F.sum("words").over(ahead)), window(behind, F.sum("words").over(behind) - F.col("words")))
+    windows = lines.select("_id", "_copy", both.alias("both")).select("_id", "_copy", F.inline(F.array_compact("both"))).select(
         "_id", "_copy", "first", "last", F.xxhash64("lines.hash").alias("content"), F.array_min("lines").alias("mark"))
     windows = windows.select("_id", "_copy", "first", "last", "content", F.col("mark.hash").alias("mark"),
                              F.col("mark.line").alias("mark_line"))
