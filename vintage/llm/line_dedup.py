@@ -30,6 +30,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
                         F.posexplode(F.split(text_col, "\n")).alias("line", "_text"))
     lines = lines.select("_id", "_copy", "line", F.xxhash64(F.trim(F.regexp_replace("_text", r"[\t\r]+$", ""))).alias("hash"),
                          F.regexp_count("_text", F.lit(_WORD)).alias("words")).filter("words > 0")
+    # Repeated rows have the same lines; each line counts once.
+    lines = lines.groupBy("_id", "_copy").agg(F.collect_set(F.struct("line", "hash", "words")).alias("lines"))
+    lines = lines.select("_id", "_copy", F.inline("lines"))
     document = Window.partitionBy("_id", "_copy")
     before = document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
