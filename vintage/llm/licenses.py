@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Texts without any of these words hold no licence sentence.
-HINT = r"(?i)licen[sc]|warrant|redistribut|permission|public domain|copyright"
+#: Every text that fits one of the patterns below holds one of these in lower case.
+HINT = r"license|warranty|redistribution|permission|provided|reserved|endorse|domain|creative|cc0|cc[^a-z0-9]+by"
 
 #: Known licence sentences: identifier and pattern in the normalised sentence; the first that fits counts.
 SENTENCES = (
@@ -94,7 +94,7 @@ def recognise(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     found = F.filter(F.transform(plain, known), lambda s: s.isNotNull())
     none = F.array().cast("array<string>")
-    rows = docs.withColumn("license_sentences", F.when(F.regexp_like(text_col, F.lit(HINT)), found).otherwise(none))
+    rows = docs.withColumn("license_sentences", F.when(F.regexp_like(F.lower(text_col), F.lit(HINT)), found).otherwise(none))
     rows = rows.withColumn("license_sentences", F.coalesce("license_sentences", none))
 
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in needs)).alias("needs"))
