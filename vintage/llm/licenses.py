@@ -1,7 +1,8 @@
 """Recognising licences by their sentences.
 
 A text is cut into sentences, each is normalised (lower case, only letters and digits,
-single spaces) and given the identifier of the known licence sentence it holds, if any. The
+single spaces) and searched for known licence sentences. It may hold several, as in a list
+after a colon; each counts once, where it first stands. The
 sequence of identifiers is then matched against ordered rules, the most specific first; what
 a rule has matched is used up. Sentences of known kinds that no rule uses are reported too.
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 #: Every text that fits one of the patterns below holds one of these in lower case.
 HINT = r"license|warranty|redistribution|permission|provided|reserved|endorse|domain|creative|cc0|cc[^a-z0-9]+by"
 
-#: Known licence sentences: identifier and pattern in the normalised sentence; the first that fits counts.
+#: Known licence sentences: identifier and pattern in the normalised sentence; of those that fit at one place the first counts.
 SENTENCES = (
     ("spdx-apache-2", r"spdx license identifier apache 2 0"),
     ("spdx-mit", r"spdx license identifier mit\b"),
+    ("spdx-gpl-later", r"spdx license identifier gpl [23] 0 or later"),
     ("spdx-gpl-3", r"spdx license identifier gpl 3 0"),
     ("spdx-gpl-2", r"spdx license identifier gpl 2 0"),
     ("apache-2", r"licensed under the apache license,? version 2"),
@@ -65,7 +67,10 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("AGPL-3.0", ("agpl-3",)),
     ("LGPL", ("lgpl",)),
+    ("GPL-or-later", ("gpl-later", "no-warranty", "gpl-any", "gpl-any")),
+    ("GPL-or-later", ("gpl-later", "no-warranty", "gpl-any")),
     ("GPL-or-later", ("gpl-later",)),
+    ("GPL-or-later", ("spdx-gpl-later",)),
     ("GPL-3.0", ("gpl-3",)),
     ("GPL-3.0", ("spdx-gpl-3",)),
     ("GPL-2.0", ("gpl-2",)),
@@ -85,14 +90,17 @@ def recognise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     identifiers found, in order of the text) and ``unmatched_sentences`` (those no rule used)."""
     # A full stop ends a sentence only before white space or the end, so "2.0" stays whole.
     # A line break ends one after a mark; elsewhere it is the wrap of a longer sentence.
-    sentences = F.filter(F.split(text_col, r"(?<=[.!?;:])\s+|\n\s*\n"), lambda s: F.length(s) > 0)
-    plain = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^a-z0-9]+", " ")))
+    # Colons and semicolons end none: tags and the usual headers go on after them.
+    sentences = F.filter(F.split(text_col, r"(?<=[.!?])\s+|\n\s*\n"), lambda s: F.length(s) > 0)
+    lower = lambda s: F.replace(F.lower(s), F.lit(".0+"), F.lit(".0 or later"))
+    plain = F.transform(sentences, lambda s: F.trim(F.regexp_replace(lower(s), r"[^a-z0-9]+", " ")))
+    anything = F.lit("|".join(f"(?:{pattern})" for _, pattern in SENTENCES))
 
     def known(sentence):
         return F.coalesce(*[F.when(F.regexp_like(sentence, F.lit(pattern)), F.lit(identifier))
                             for identifier, pattern in SENTENCES])
 
-    found = F.filter(F.transform(plain, known), lambda s: s.isNotNull())
+    found = F.flatten(F.transform(plain, lambda s: F.array_distinct(F.transform(F.regexp_extract_all(s, anything, F.lit(0)), known))))
     none = F.array().cast("array<string>")
     rows = docs.withColumn("license_sentences", F.when(F.regexp_like(F.lower(text_col), F.lit(HINT)), found).otherwise(none))
     rows = rows.withColumn("license_sentences", F.coalesce("license_sentences", none))
