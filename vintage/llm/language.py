@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 FEATURES = 1 << 16
 #: The model is fitted on at most so many labelled texts of a language, and so many characters of each.
 TEXTS_PER_LANGUAGE, CHARACTERS_PER_TEXT = 200, 1500
+#: Of a longer text so many pieces are taken, evenly from its begin to its end.
+PIECES = 10
 #: Words at a time in forward-backward, and word forms remembered in a task.
 _WORDS_AT_ONCE, _FORMS_KEPT = 200_000, 400_000
 
@@ -148,15 +150,23 @@ def train(texts: list[tuple[str, str]], rounds: int = 25, run_words: int = 30, s
     return Model(languages, weights.astype(np.float32), lexicon, np.exp(moves), np.exp(start))
 
 
+def _spread(text: Column) -> Column:
+    """The text, or pieces from all over it if it is long, without the words cut at their ends."""
+    size = CHARACTERS_PER_TEXT // PIECES
+    step = (F.length(text) - size) / (PIECES - 1)
+    pieces = [F.regexp_replace(F.substring(text, F.floor(step * k).cast("int") + 1, F.lit(size)), r"^\S*\s|\s\S*$", " ") for k in range(PIECES)]
+    return F.when(F.length(text) > CHARACTERS_PER_TEXT, F.concat_ws(" ", *pieces)).otherwise(text)
+
+
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fits the model on a bounded sample of rows that have a language: the texts whose ids
     come first by a hash, up to ``TEXTS_PER_LANGUAGE`` of each language."""
     rows = labelled.filter(F.col(lang_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, CHARACTERS_PER_TEXT).alias("text"))
+        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= TEXTS_PER_LANGUAGE)
     sample = rows.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"]).filter("text is not null")
-    sample = sample.groupBy("lang", "id").agg(F.min("text").alias("text")).orderBy("lang", "id")
+    sample = sample.groupBy("lang", "id").agg(F.min(_spread(F.col("text"))).alias("text")).orderBy("lang", "id")
     return train([(r.lang, r.text) for r in sample.collect()])
 
 
