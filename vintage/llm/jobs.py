@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import contamination, credentials, jaccard, language, licenses, line_dedup, lm_scoring, mixing, neighbours, web_archive
+from vintage.llm import (contamination, credentials, hard_negatives, jaccard, language, licenses, line_dedup, lm_scoring, mixing,
+                         neighbours, web_archive, whitening)
 from vintage.session import new_run_dir
 from vintage.sources.tables import read_table
 
@@ -83,3 +84,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mixture of sources takes."""
     drawn = mixing.draws(read_table(spark, folder, "documents"))
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with every seventh label set one higher."""
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest components of every vector, a row for each."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    parts = white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), F.col("rows").alias("n"),
+                        F.col("deviation").try_cast("bigint").alias("deviation"), F.col("part.whitened").alias("whitened"),
+                        F.col("part.explained").alias("explained"), "identity_error")
