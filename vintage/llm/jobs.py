@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.llm import (contamination, credentials, hard_negatives, jaccard, language, licenses, line_dedup, lm_scoring, mixing,
-                         neighbours, web_archive, whitening)
+                         neighbours, repeated_passages, web_archive, whitening)
 from vintage.session import new_run_dir
 from vintage.sources.tables import read_table
 
@@ -100,3 +100,10 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return parts.select("vec_id", (F.col("at") + 1).alias("component"), F.col("rows").alias("n"),
                         F.col("deviation").try_cast("bigint").alias("deviation"), F.col("part.whitened").alias("whitened"),
                         F.col("part.explained").alias("explained"), "identity_error")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, number of cut words and checksum of every document without repeated passages."""
+    cut = repeated_passages.cut_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["begin"])
+    return cut.select("doc_id", F.col("words").alias("n_words"), removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"), "repeats")
