@@ -8,14 +8,30 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from vintage.plans import directory, downloads, gold, history, monitoring, observations, population, reference
+from vintage.plans import analysis, audits, directory, downloads, gold, history, monitoring, observations, population, reference
+from vintage.plans import analysis_duckdb as asql
 from vintage.plans import directory_duckdb as dsql
 from vintage.plans import gold_duckdb as gsql
 from vintage.plans import observations_duckdb as osql
 from vintage.plans import reference_duckdb as rsql
 
+
+def _rounded(job, column):
+    """The job with a column of means rounded, which depend on the order of adding."""
+    return lambda spark, folder: job(spark, folder).withColumn(column, F.round(column, 9))
+
+
 CASES = {
+    "suspects": (analysis.suspect_observations, asql.SUSPECT_OBSERVATIONS),
+    "rebased": (analysis.rebased_index_series, asql.REBASED_INDEX_SERIES),
+    "adjusted": (_rounded(analysis.seasonally_adjusted_quarters, "adjusted_value"), asql.SEASONALLY_ADJUSTED_QUARTERS),
+    "best_year_changes": (audits.best_year_changes, asql.BEST_YEAR_CHANGES),
+    "reconciliation": (audits.refresh_reconciliation, asql.REFRESH_RECONCILIATION),
+    "metadata_span": (audits.metadata_span_audit, asql.METADATA_SPAN_AUDIT),
+    "coverage_levels": (audits.coverage_with_subtotals, asql.COVERAGE_WITH_SUBTOTALS),
+    "analysis_at_fetch": (audits.population_analysis_at_fetch, asql.POPULATION_ANALYSIS_AT_FETCH),
     "landed_downloads": (downloads.land_downloads_job, dsql.LAND_DOWNLOADS),
     "seasonal_pairs": (gold.seasonal_pair_gap_job, gsql.SEASONAL_PAIR_GAP),
     "snapshots": (observations.curate_observation_snapshots, osql.SNAPSHOTS),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vintage.operators import observations as obs
 from vintage.plans import directory, gold, history, ingestion, monitoring, population, reference
+from vintage.sources.payloads import canonical_groups, canonical_json
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -118,3 +119,17 @@ def test_one_pass_replay_equals_stepwise(spark, folder):
     one_pass = sorted(tuple(r) for r in directory.replay_crawls(t.pages(), t.manifest()).collect())
     stepwise = sorted(tuple(r) for r in directory.replay_crawls_stepwise(t.pages(), t.manifest()).collect())
     assert one_pass == stepwise
+
+
+def test_json_numbers_are_equal_only_by_value(spark):
+    """Made-up payloads, each group with other values than the rest."""
+    groups = [["0", "-0.0", "0e5"], ["1e-20", "0.1E-19"], ["1.5", "15e-1", "1.50"], ["1.23456789e-12"], ["1.23456788e-12"], ["100", "1e2", "1E+2"],
+              ["1e60", "10e59"], ["12345678901234567890.5"], ["12345678901234567890.25"], ["100000000000000000001e-1"], ["1e19"], ['"1"'], ['"n1"'], ['"1e2"'],
+              ["[1,2]"], ['{"b": 1.0, "a": "\\u00e9"}', '{"a":"é","b":1}'], ["01"], ["1."], ["[1 2]"], ['{"a":1"'], ["-"]]
+    rows = [(f"{i}", text) for i, group in enumerate(groups) for text in group]
+    payloads = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "fetch_id bigint, payload string")
+    got = {r.fetch_id: r.canonical_group for r in canonical_groups(payloads).collect()}
+    first = {}
+    assert got == {i: first.setdefault(group, i) for i, (group, _) in enumerate(rows)}
+    texts = payloads.select(canonical_json("payload").alias("text")).filter("text IS NOT NULL").collect()
+    assert len(texts) == len(rows) - 5 and all(json.loads(r.text) is not None for r in texts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vintage.operators import observations as obs
 from vintage.operators import scd2
+from vintage.plans.history import refresh_history
 from vintage.sources.history_store import HistoryStore, as_utc
 from vintage.streaming.history import StreamingHistory, start_history_stream
 
@@ -117,3 +118,14 @@ def test_streaming_history_with_late_file(spark, scratch):
         ("PRS2", 5.0, v1, v2),
         ("PRS3", 7.0, v2, None), ("PRS3", 9.0, v1, v2),
     ]
+
+
+def test_versions_arriving_in_any_order_give_one_history(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/pr_data_lines.parquet")
+    versions = sorted(r[0] for r in lines.select("version").distinct().collect())
+    fresh = refresh_history(spark, lines, f"{scratch}/fresh").history
+    for number, order in enumerate([(3, 0, 1, 2), (1, 3, 2, 0)]):
+        for step in range(1, 5):
+            landed = lines.filter(F.col("version").isin([versions[i] for i in order[:step]]))
+            run = refresh_history(spark, landed, f"{scratch}/{number}")
+        assert run.history.count() == fresh.count() and run.history.exceptAll(fresh).isEmpty()

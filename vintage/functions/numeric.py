@@ -29,18 +29,26 @@ def is_finite(c: str | Column) -> Column:
     return ~F.isnan(v) & (F.abs(v) != F.lit(_INF))
 
 
-def exact_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
-    """Aggregate: the exact decimal sum of a double column, returned as double."""
+def sum_parts(c: str | Column, scale: int = SUM_SCALE) -> dict[str, Column]:
+    """What a double column adds to an exact sum. Parts can be summed in steps, and taken off
+    again with their sign turned; ``sum_from_parts`` makes the sum of them."""
     v = _col(c)
-    nans = F.count_if(F.isnan(v))
-    pos_inf = F.count_if(v == F.lit(_INF))
-    neg_inf = F.count_if(v == F.lit(-_INF))
     exact = F.when(is_finite(v), F.when(F.abs(v) < _DECIMAL_BELOW, v).otherwise(F.lit(0.0)).cast(f"decimal(28,{scale})"))
-    rest = F.sum(F.when(is_finite(v), v - exact.cast("double")))
-    total = F.sum(exact).cast("double") + rest
+    return {"exact": exact, "rest": F.when(is_finite(v), v - exact.cast("double")), "nans": F.isnan(v).cast("int"),
+            "infinities": (v == F.lit(_INF)).cast("int"), "negative_infinities": (v == F.lit(-_INF)).cast("int")}
+
+
+def sum_from_parts(sums: dict[str, Column]) -> Column:
+    """The sum as double, from the sums of its parts."""
+    nans, pos_inf, neg_inf = sums["nans"], sums["infinities"], sums["negative_infinities"]
     return (
         F.when((nans > 0) | ((pos_inf > 0) & (neg_inf > 0)), F.lit(float("nan")))
         .when(pos_inf > 0, F.lit(_INF))
         .when(neg_inf > 0, F.lit(-_INF))
-        .otherwise(total)
+        .otherwise(sums["exact"].cast("double") + sums["rest"])
     )
+
+
+def exact_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
+    """Aggregate: the exact decimal sum of a double column, returned as double."""
+    return sum_from_parts({name: F.sum(part) for name, part in sum_parts(c, scale).items()})

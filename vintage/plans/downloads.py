@@ -1,5 +1,5 @@
 """Downloaded files: complete ones land as new versions and become tables, incomplete ones are
-set aside."""
+set aside. Also the first manifest of all sources, from their downloads."""
 
 from __future__ import annotations
 
@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintage.functions.text import slug
+from vintage.operators import manifest as mf
 from vintage.operators.manifest import bronze_table_names, version_stamp
 from vintage.plans.directory import PX_LANDING_DIR, check_table_names
+from vintage.plans.ingestion import API_OBJECT, fetch_decisions
 from vintage.session import new_run_dir
 from vintage.sources.landing import land_files
 from vintage.sources.store import TableStore
 from vintage.sources.tables import read_table
 
 
+#: Schema that holds every object's latest file under its table name.
+FILES_SCHEMA = "bronze"
+
+
 def download_outcomes(downloads: DataFrame) -> DataFrame:
     """What becomes of every download: ``rejected`` if its size differs from the listed one,
     ``unchanged`` if it equals the object's last landed content, else ``landed`` at a new path.
@@ -65,16 +71,27 @@ def latest_files(downloads: DataFrame) -> DataFrame:
 def load_latest_files(spark: SparkSession, downloads: DataFrame, root: str) -> DataFrame:
     """Writes every object's latest complete file as an all-text table and returns a profile of
     its columns. Tables with equal columns are written together, each to its own folder
-    ``root/files/<layout>/table_name=<name>``, so there are as many writes as headers differ."""
+    ``root/files/<layout>/table_name=<name>``, so there are as many writes as headers differ.
+    Other sessions read each by its name, such as ``bronze.px_codes_sector_raw``; a file with only
+    a header is an empty table."""
     files = TableStore(spark, root).write(latest_files(downloads), "latest_files")
     check_table_names(files)
-    layouts = [row.names for row in files.select("names").distinct().orderBy("names").collect()]
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {FILES_SCHEMA}")
+    # One small row per file: its name, header and whether any line follows.
+    tables = files.select("table_name", "names", (F.size("lines") > 0).alias("has_lines")).orderBy("table_name").collect()
+    layouts = sorted({tuple(t.names) for t in tables})
     line = files.select("*", F.explode("lines").alias("line")).withColumn("fields", F.split("line", "\t"))
     for number, names in enumerate(layouts):
         columns = [F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names) if name]
         if columns:
             same = line.filter(F.col("names") == F.array(*map(F.lit, names)))
             same.select("table_name", *columns).write.partitionBy("table_name").parquet(f"{root}/files/{number}")
+    for table in tables:
+        columns = [f"`{name}`" for name in table.names if name]
+        rows = f"{', '.join(columns)} FROM parquet.`{root}/files/{layouts.index(tuple(table.names))}/table_name={table.table_name}`"
+        nothing = f"{', '.join(f'CAST(NULL AS STRING) AS {c}' for c in columns)} WHERE false"
+        if columns:
+            spark.sql(f"CREATE OR REPLACE VIEW {FILES_SCHEMA}.{table.table_name} AS SELECT {rows if table.has_lines else nothing}")
 
     cells = files.select("table_name", "source_object", "names", F.explode_outer("lines").alias("line")).select(
         "table_name", "source_object", "line", F.split("line", "\t").alias("fields"), F.posexplode("names").alias("place", "column_name"))
@@ -85,3 +102,42 @@ def load_latest_files(spark: SparkSession, downloads: DataFrame, root: str) -> D
 
 def load_latest_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_latest_files(spark, read_table(spark, base_dir, "object_downloads"), new_run_dir(spark, "downloaded-files"))
+
+
+def manifest_from_runs(runs: DataFrame) -> DataFrame:
+    """The manifest row of every object that landed at least once, from all its ingestion runs:
+    ``source_name, source_object, source_url, source_modified_dt, run_at, run_id, outcome, size,
+    content_hash, volume_path, landing_dir``. Rejected runs change nothing."""
+    order = ["run_at", "run_id"]
+    landed = F.col("outcome") == "landed"
+    seen = runs.filter("outcome <> 'rejected'").groupBy(*mf.MANIFEST_KEY).agg(
+        F.max(F.struct(*order, "source_url", "source_modified_dt", "landing_dir")).alias("last"),
+        F.max(F.when(landed, F.struct(*order, "size", "content_hash", "volume_path"))).alias("version"),
+        F.min(F.when(landed, F.col("run_at"))).alias("first_seen_dt"))
+    return seen.filter(F.col("version").isNotNull()).select(
+        *mf.MANIFEST_KEY, "last.source_url", "last.source_modified_dt", F.col("version.size").alias("source_size"), "version.content_hash",
+        "version.volume_path", F.lit("active").alias("status"), "first_seen_dt", F.col("last.run_at").alias("last_seen_dt"),
+        F.col("version.run_at").alias("ingested_dt"), "last.landing_dir")
+
+
+def cold_start(downloads: DataFrame, payloads: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The manifest after all downloads of files and all fetches of the population API, in the
+    order of their times. Nothing needs a run per download: an outcome depends on the complete
+    download before it, which a window finds."""
+    files = download_outcomes(downloads).join(downloads.select("download_id", "source_url", "source_modified_dt"), "download_id").select(
+        F.lit(mf.DIRECTORY_SOURCE).alias("source_name"), "source_object", "source_url", "source_modified_dt", F.col("requested_at").alias("run_at"),
+        F.col("download_id").alias("run_id"), "outcome", F.col("actual_size").alias("size"), "content_hash", "volume_path",
+        F.lit(PX_LANDING_DIR).alias("landing_dir"))
+    fetches = fetch_decisions(payloads, manifest).join(payloads.select("fetch_id", "source_url"), "fetch_id").select(
+        F.lit(mf.API_SOURCE).alias("source_name"), F.lit(API_OBJECT).alias("source_object"), "source_url",
+        F.lit(None).cast("timestamp").alias("source_modified_dt"), F.col("fetched_at").alias("run_at"), F.col("fetch_id").alias("run_id"),
+        F.col("decision").alias("outcome"), F.col("canonical_size").alias("size"), "content_hash", F.col("file_path").alias("volume_path"),
+        F.lit("raw").alias("landing_dir"))
+    return mf.upsert_preserving(manifest, manifest_from_runs(files.unionByName(fetches)))
+
+
+def cold_start_manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First ingestion of both sources into an empty manifest, which is stored."""
+    empty = spark.createDataFrame([], mf.MANIFEST_SCHEMA)
+    rows = cold_start(read_table(spark, base_dir, "object_downloads"), read_table(spark, base_dir, "population_payloads"), empty)
+    return TableStore(spark, new_run_dir(spark, "cold-start")).write(rows, "ingest_manifest")

@@ -60,14 +60,15 @@ def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.
     state after each version. The latest applied version may be replayed; earlier ones are
     rejected.
 
-    On an empty store with several versions (a first load or a rebuild), the history of all
-    of them is computed once in one pass and each version's state is cut from it by filters,
-    so no version needs a join. Otherwise each version is one merge of the open rows with its
-    snapshot, and the store appends the rows it closes."""
+    On an empty store with several versions (a first load), the history of all of them is
+    computed and committed in one pass, so neither joins nor scans grow with their number.
+    Otherwise each version is one merge of the open rows with its snapshot, and the store
+    appends the rows it closes."""
     todo = sorted(as_utc(x) for x in versions)
     open_rows, applied = store.load(open_only=True)
     if not applied and len(todo) > 1:
-        return _states_from_backfill(store, snapshots, todo)
+        wanted = snapshots.filter(F.col(VERSION_ID).isin([to_micros(v) for v in todo])).drop(VERSION_ID)
+        return store.commit(scd2.backfill(wanted, todo, obs.KEY, obs.TRACKED), todo)
     history = None
     for v in todo:
         micros = F.unix_micros(F.lit(v).cast("timestamp"))
@@ -81,23 +82,6 @@ def apply_versions(store: HistoryStore, snapshots: DataFrame, versions: list[dt.
     return history if history is not None else store.load()[0]
 
 
-def _states_from_backfill(store: HistoryStore, snapshots: DataFrame, versions: list[dt.datetime]) -> DataFrame:
-    """Commit one state per version from the one-pass history of all of them: the state of
-    version ``v`` holds the rows closed at ``v`` and the rows open at ``v`` (started by ``v``
-    and not closed by it)."""
-    stamps = [F.lit(v).cast("timestamp") for v in versions]
-    wanted = snapshots.filter(F.col(VERSION_ID).isin([to_micros(v) for v in versions]))
-    full = scd2.backfill(wanted.drop(VERSION_ID), versions, obs.KEY, obs.TRACKED)
-    full = TableStore(store.spark, f"{store.root}/_backfill").write(full, "rows")
-    history = None
-    for i, v in enumerate(stamps):
-        closed_now = full.filter(F.col(scd2.END) == v)
-        open_now = (full.filter((F.col(scd2.START) <= v) & (F.col(scd2.END).isNull() | (F.col(scd2.END) > v)))
-                    .withColumn(scd2.END, F.lit(None).cast("timestamp")))
-        history = store.commit_changes(closed_now.unionByName(open_now), versions[:i + 1])
-    return history
-
-
 def snapshot_digests(snapshots: DataFrame) -> dict[int, tuple]:
     """Row count and checksum of every version's snapshot, whatever the order of its rows."""
     checksum = F.sum(F.xxhash64(*obs.KEY, *obs.TRACKED).cast("decimal(38,0)"))
@@ -107,8 +91,9 @@ def snapshot_digests(snapshots: DataFrame) -> dict[int, tuple]:
 
 def refresh_history(spark: SparkSession, lines: DataFrame, root: str) -> HistoryRun:
     """Bring the history stored under ``root`` up to date with all landed lines. Versions not
-    yet applied are added. If lines of an applied version came late or changed, the history
-    is built anew from all snapshots, so it never depends on when lines arrived."""
+    yet applied are added. If lines of an applied version came late or changed, or a whole version
+    came after a later one was applied, the history is built anew from all snapshots, so it never
+    depends on when lines arrived."""
     tables = TableStore(spark, root)
     before = tables.read("snapshot_digests") if tables.exists("snapshot_digests") else None
     known = {r["version"]: (r["rows"], r["checksum"]) for r in before.collect()} if before is not None else {}
@@ -116,7 +101,8 @@ def refresh_history(spark: SparkSession, lines: DataFrame, root: str) -> History
     digests = snapshot_digests(snapshots)
     store = HistoryStore(spark, f"{root}/history")
     applied = [as_utc(v) for v in store.load(open_only=True)[1]]
-    if any(digests.get(to_micros(v)) != known.get(to_micros(v)) for v in applied):
+    covered = {to_micros(v) for v in applied} | {v for v in digests if applied and v < to_micros(max(applied))}
+    if any(digests.get(v) != known.get(v) for v in covered):
         history = store.commit(scd2.backfill(snapshots.drop(VERSION_ID), versions, obs.KEY, obs.TRACKED), versions)
     else:
         history = apply_versions(store, snapshots, [v for v in versions if not applied or as_utc(v) >= max(applied)])

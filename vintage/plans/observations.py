@@ -49,17 +49,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def duplicate_snapshot_keys(lines: DataFrame) -> DataFrame:
     """Keys held by two or more passing lines of one version: how many lines, how many
-    distinct (value, footnote) pairs (NULL equal NULL, NaN equal NaN) and how many files."""
+    distinct (value, footnote) pairs (NULL equal NULL, NaN equal NaN) and how many files.
+    Most keys stand on one line; only the lines of the others reach the distinct counts."""
     clean = obs.clean_lines(lines.select("version", "source_object", *obs.REQUIRED))
-    passing = obs.passing_lines(clean)
-    group = ["version", *obs.KEY]
-    return (
-        passing.groupBy(*group).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(F.struct("value", "footnote_codes")).alias("distinct_rows"),
-            F.count_distinct("source_object").alias("files"))
-        .filter(F.col("lines") >= 2)
-    )
+    passing, group = obs.passing_lines(clean), ["version", *obs.KEY]
+    repeated = passing.groupBy(*group).agg(F.count("*").alias("lines")).filter(F.col("lines") >= 2)
+    return passing.join(repeated, group).groupBy(*group, "lines").agg(
+        F.count_distinct(F.struct("value", "footnote_codes")).alias("distinct_rows"), F.count_distinct("source_object").alias("files"))
 
 
 def _latest_version_lines(lines: DataFrame) -> DataFrame:

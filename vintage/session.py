@@ -35,11 +35,6 @@ def build_session(master: str = "local[*]", app_name: str = "vintage", shuffle_p
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all timestamps of the data model are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 RECORD_SCHEMA = ("struct<data: array<struct<`Nation ID`: string, Nation: string, "
                  "Year: string, Population: string>>>")
 
-#: JSON text cut into strings, numbers and what stands between them.
-JSON_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.]*+(?:E-?[0-9]++)?|[^"0-9-]++'
+#: JSON text cut into strings, numbers and what stands between them; nothing is left out.
+JSON_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[0-9-][0-9.eE+-]*+|[^"0-9-]++|"'
+#: A JSON number: sign, whole part, fraction, exponent.
+_NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+#: Numbers with more digits before or after the point are written with an exponent.
+_PLAIN_DIGITS = 40
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -56,23 +60,44 @@ def fingerprint(payloads: DataFrame, content_col: str = "payload") -> DataFrame:
                            F.sha2(raw, 256).alias("sha256"))
 
 
+def canonical_number(text: Column) -> Column:
+    """One text for all ways to write a number: ``1.50`` and ``15e-1`` give ``1.5``. Only digits
+    are moved, so no value is rounded, however large, small or long."""
+    whole, fraction = F.regexp_extract(text, _NUMBER, 2), F.regexp_extract(text, _NUMBER, 3)
+    exponent = F.coalesce(F.regexp_extract(text, _NUMBER, 4).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"^0+", "")
+    short = F.regexp_replace(digits, r"0+$", "")
+    power = exponent - F.length(fraction) + F.length(digits) - F.length(short)
+    padded = F.lpad(short, F.greatest(F.length(short), 1 - power), "0")
+    plain = F.when(power >= 0, F.concat(short, F.repeat(F.lit("0"), power))).otherwise(
+        F.concat_ws(".", F.left(padded, F.length(padded) + power), F.right(padded, -power)))
+    fits = (power < _PLAIN_DIGITS) & (power > -_PLAIN_DIGITS)
+    return F.when(short == "", F.lit("0")).otherwise(
+        F.concat(F.regexp_extract(text, _NUMBER, 1), F.when(fits, plain).otherwise(F.concat(short, F.lit("E"), power.cast("string")))))
+
+
 def canonical_json(payload: str | Column) -> Column:
-    """Canonical text of a JSON document: keys sorted, no white space, escapes resolved.
-    Equal JSON values give equal text; NULL when the text is not valid JSON.
+    """Canonical text of a JSON document: keys sorted, no white space, escapes resolved, numbers
+    written in one way. Texts are equal if and only if the JSON values are; NULL when the text
+    is not valid JSON.
 
-    Goes through the VARIANT type, whose objects keep their keys sorted, so key order and
-    layout of the input do not matter. Numbers written with an exponent come back from it as
-    doubles (``100.0``, ``1.0E10``); they are written out like all others."""
+    Goes through the VARIANT type, whose objects keep their keys sorted. It would round some
+    numbers, so they pass through it as strings: all strings get a mark in front, ``n`` for a
+    number and ``s`` for a string, and lose it again."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    text = F.to_json(F.try_parse_json(p))
-    pieces = F.regexp_extract_all(text, F.lit(JSON_PIECES), F.lit(0))
 
-    def plain(piece: Column) -> Column:
-        digits = F.coalesce(piece.try_cast("decimal(38,18)").cast("string"), piece.try_cast("decimal(38,0)").cast("string"))
-        short = F.when(digits.contains("."), F.regexp_replace(digits, r"\.?0+$", "")).otherwise(digits)
-        return F.when(piece.rlike(r"^-?[0-9]") & piece.rlike(r"\.0$|E"), F.coalesce(short, piece)).otherwise(piece)
+    def marked(piece: Column) -> Column:
+        number = F.concat(F.lit('"n'), canonical_number(piece), F.lit('"'))
+        return F.when(piece.rlike('^".*"$'), F.concat(F.lit('"s'), F.substr(piece, F.lit(2)))).when(piece.rlike(_NUMBER), number).otherwise(piece)
+
+    def unmarked(piece: Column) -> Column:
+        return F.when(piece.startswith('"n'), F.substr(piece, F.lit(3), F.length(piece) - 3)).when(
+            piece.startswith('"s'), F.concat(F.lit('"'), F.substr(piece, F.lit(3)))).otherwise(piece)
+
+    def each(text: Column, change) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(JSON_PIECES), F.lit(0)), change), "")
 
-    return F.when(text.rlike(r"[0-9](\.0|E)"), F.array_join(F.transform(pieces, plain), "")).otherwise(text)
+    return each(F.to_json(F.try_parse_json(each(p, marked))), unmarked)
 
 
 def canonical_fingerprint(payloads: DataFrame, content_col: str = "payload") -> DataFrame:

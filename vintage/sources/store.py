@@ -74,7 +74,3 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"no stored state of table '{name}' under {self.root}")
         return self.spark.read.parquet(path)
-
-    def read_or(self, name: str, empty: DataFrame) -> DataFrame:
-        path = self.latest_path(name)
-        return self.spark.read.parquet(path) if path else empty
