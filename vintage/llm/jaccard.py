@@ -145,27 +145,37 @@ def least_places(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent)) - F.greatest(need(a), need(b)) + 1
 
 
-def pairs_by_place(place: np.ndarray, node: np.ndarray, point: np.ndarray, part: np.ndarray, percent: int) -> pa.Table:
+def pairs_by_place(place: np.ndarray, node: np.ndarray, at: np.ndarray, point: np.ndarray, part: np.ndarray, percent: int) -> pa.Table:
     """Pairs of nodes that meet at a place, stand in different parts and may belong to sets
-    alike: the smaller node ``a`` and ``b``, their sizes, and the number of ``places`` where
-    they meet. Places with many points use the index."""
+    alike: the smaller node ``a`` and ``b``. Places with many points use the index.
+
+    ``at`` tells how many of its runs a node has before the place, in the one order of all runs.
+    If the place is the first that two nodes share, all else they share comes after it. So they
+    are left out where less than the needed overlap can follow. Sets alike pass at least at their
+    first place; similar ones that are not alike have their own, rarer runs first and rarely do."""
     order = np.argsort(place, kind="stable")
-    place, node, point, part = place[order], node[order], point[order], part[order]
+    place, node, at, point, part = place[order], node[order], at[order], point[order], part[order]
+    size = point.sum(1)
+
+    def enough_follows(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return (100 + percent) * np.minimum(size[i] - at[i], size[j] - at[j]) >= percent * (size[i] + size[j])
+
     heads = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     sizes = np.diff(np.append(heads, len(place)))
     large = np.repeat(sizes > LEAF, sizes)
     out = [np.zeros((2, 0), np.int64)]
     for step in range(1, LEAF):
         i = np.flatnonzero((place[:-step] == place[step:]) & (part[:-step] != part[step:]) & ~large[step:])
+        i = i[enough_follows(i, i + step)]
         out.append(np.stack([i, i + step]))
-    for head, size in zip(heads[sizes > LEAF], sizes[sizes > LEAF]):
-        out.append(head + np.stack(close_pairs(point[head:head + size], part[head:head + size], percent)))
+    for head, many in zip(heads[sizes > LEAF], sizes[sizes > LEAF]):
+        i, j = (head + x for x in close_pairs(point[head:head + many], part[head:head + many], percent))
+        out.append(np.stack([i, j])[:, enough_follows(i, j)])
     i, j = np.concatenate(out, axis=1)
-    both, first, times = np.unique(np.sort(np.stack([node[i], node[j]]), axis=0), axis=1, return_index=True, return_counts=True)
-    x, y = point[i[first]], point[j[first]]
-    sizes = x.sum(1), y.sum(1)
-    table = pa.table({"a": both[0], "b": both[1], "n_a": sizes[0], "n_b": sizes[1], "places": times})
-    return table.filter(pa.array((100 + percent) * np.minimum(x, y).sum(1) >= percent * (sizes[0] + sizes[1])))
+    both, first = np.unique(np.sort(np.stack([node[i], node[j]]), axis=0), axis=1, return_index=True)
+    i, j = i[first], j[first]
+    may_match = (100 + percent) * np.minimum(point[i], point[j]).sum(1) >= percent * (size[i] + size[j])
+    return pa.table({"a": both[0], "b": both[1]}).filter(pa.array(may_match))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -251,10 +261,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
 
     # One row per node and place, and only places that several nodes have.
     rows = known.groupBy("node").agg(F.first("n").alias("n"), F.first("places").alias("places"))
-    rows = rows.select("node", "n", F.explode("places").alias("place"))
+    rows = rows.select("node", "n", F.posexplode("places").alias("at", "place"))
     place = Window.partitionBy("place")
     met = rows.select("*", F.min(F.struct("n", "node")).over(place).alias("leader"), F.count("*").over(place).alias("nodes"))
-    met = _stored(met.filter("nodes > 1").select("place", "node", "n", "leader"), folder, "met")
+    met = _stored(met.filter("nodes > 1").select("place", "node", "n", "at", "leader"), folder, "met")
 
     point = known.groupBy("node").agg(F.first("point").alias("point"))
     led = met.filter((F.col("node") != F.col("leader.node")) & _overlapping(F.col("n"), F.col("leader.n"), percent))
@@ -264,7 +274,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     led = led.filter(F.col("places") * 8 >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
     links = verify(_may_match(led, point, percent).select("a", "b"), docs, known, percent, width, id_col, text_col, folder)
     parts = components(links, folder)
-    apart = _stored(_still_apart(met.select("place", "node", "n"), parts), folder, "apart-0")
+    apart = _stored(_still_apart(met.select("place", "node", "n", "at"), parts), folder, "apart-0")
     tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     for trial in itertools.count(1):
         pairs = _stored(_likely_pairs(apart, point, percent, trial).join(tried, ["a", "b"], "left_anti"), folder, f"tried-{trial}")
@@ -277,14 +287,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     pieces = 1 + apart.count() // _ROWS
 
     def lookup(table: pa.Table) -> pa.Table:
-        place, node, part = (table.column(name).to_numpy() for name in ("place", "node", "part"))
-        return pairs_by_place(place, node, _points(table.column("point")), part, percent)
-
-    more = apart.join(point, "node").groupBy(F.pmod(F.xxhash64("place"), F.lit(pieces)).alias("piece")).applyInArrow(
-        lookup, "a bigint, b bigint, n_a bigint, n_b bigint, places bigint")
-    more = more.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.sum("places").alias("places"))
-    more = more.filter(F.col("places") >= least_places(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    more = more.join(tried, ["a", "b"], "left_anti")
+        place, node, at, part = (table.column(name).to_numpy() for name in ("place", "node", "at", "part"))
+        return pairs_by_place(place, node, at, _points(table.column("point")), part, percent)
+
+    more = apart.join(point, "node").groupBy(F.pmod(F.xxhash64("place"), F.lit(pieces)).alias("piece")).applyInArrow(lookup, "a bigint, b bigint")
+    more = more.distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(verify(more, docs, known, percent, width, id_col, text_col, folder))
     parts = components(links, folder)
 
