@@ -15,7 +15,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ TEXTS_PER_LANGUAGE, CHARACTERS_PER_TEXT = 200, 1500
 #: Of a longer text so many pieces are taken, evenly from its begin to its end.
 PIECES = 10
 #: Words at a time in forward-backward, and word forms remembered in a task.
-_WORDS_AT_ONCE, _FORMS_KEPT = 200_000, 400_000
+_WORDS_AT_ONCE, _FORMS_KEPT = 30_000, 150_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -52,8 +53,10 @@ def features(word: str, lexicon: dict[str, tuple[int, ...]]) -> list[int]:
     return [zlib.crc32(name.encode()) % FEATURES for name in names]
 
 
-def _chain(emit: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.ndarray):
+def _chain(emit: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.ndarray, before: np.ndarray | None = None,
+           after: np.ndarray | None = None):
     """Scaled forward and backward values of all words, and the matrices that lead to each.
+    ``before`` and ``after`` are the values at both ends if the words are part of a longer text.
 
     Texts lie end to end; the matrix into a text's first word forgets what was before. So all
     of them are one chain, which is cut into blocks that are worked on side by side: first
@@ -70,6 +73,7 @@ def _chain(emit: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.nda
         whole = whole @ step
         whole = whole / whole.sum((1, 2), keepdims=True)
     ahead, behind = np.ones((blocks, k)) / k, np.ones((blocks, k))
+    ahead[0], behind[-1] = ahead[0] if before is None else before, behind[-1] if after is None else after
     for b in range(1, blocks):
         ahead[b] = ahead[b - 1] @ whole[b - 1]
         ahead[b] /= ahead[b].sum()
@@ -96,6 +100,28 @@ def marginals(emit: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.
     return both / both.sum(1, keepdims=True)
 
 
+def mean_of_long_text(emits: list[Callable[[], np.ndarray]], moves: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The mean probability of every language over a text that comes in pieces. Forward values
+    are kept where pieces meet; going back, each piece is worked on again with the values at both
+    its ends. So the result is exact, and memory is that of one piece."""
+    def heads(emit: np.ndarray, piece: int) -> np.ndarray:
+        return (np.arange(len(emit)) == 0) & (piece == 0)
+
+    ahead: list[np.ndarray | None] = [None]
+    for piece, emit in enumerate(emits):
+        values = emit()
+        ahead.append(_chain(values, heads(values, piece), moves, start, ahead[-1])[0][-1])
+    total, words, after = np.zeros(len(start)), 0, None
+    for piece in range(len(emits) - 1, -1, -1):
+        values = emits[piece]()
+        forward, backward, into = _chain(values, heads(values, piece), moves, start, ahead[piece], after)
+        both = forward * backward
+        total, words = total + (both / both.sum(1, keepdims=True)).sum(0), words + len(values)
+        after = into[0] @ backward[0]
+        after /= after.sum()
+    return total / words
+
+
 def _scaled(scores: np.ndarray) -> np.ndarray:
     return np.exp(np.maximum(scores - scores.max(1, keepdims=True), -30.0))
 
@@ -170,15 +196,19 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     return train([(r.lang, r.text) for r in sample.collect()])
 
 
+def _words(text: str | None) -> Iterator[str]:
+    return (found.group() for found in _WORD.finditer(text.lower())) if text else iter(())
+
+
 class Labeller:
     """Applies a model to lists of texts; remembers the scores of word forms."""
 
     def __init__(self, model: Model):
         self.model, self.number, self.scores = model, {}, np.zeros((0, len(model.languages)))
 
-    def _forms(self, words: list[str]) -> np.ndarray:
+    def _forms(self, words: list[str], keep: bool = False) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.number]
-        if new and len(self.number) + len(new) > _FORMS_KEPT:
+        if new and not keep and len(self.number) + len(new) > _FORMS_KEPT:
             self.number, self.scores, new = {}, self.scores[:0], list(dict.fromkeys(words))
         if new:
             lists = [features(w, self.model.lexicon) for w in new]
@@ -193,7 +223,10 @@ class Labeller:
         names, shares = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         first, words, sizes = 0, [], []
         for i, text in enumerate(texts):
-            found = _WORD.findall(text.lower()) if text else []
+            found = list(islice(_words(text), _WORDS_AT_ONCE + 1))
+            if len(found) > _WORDS_AT_ONCE:
+                self._label_long(text, i, names, shares)
+                found = []
             words += found
             sizes.append(len(found))
             if len(words) >= _WORDS_AT_ONCE or i == len(texts) - 1:
@@ -201,6 +234,21 @@ class Labeller:
                 first, words, sizes = i + 1, [], []
         return names, shares
 
+    def _label_long(self, text: str, at: int, names: list[str], shares: np.ndarray) -> None:
+        """Numbers of word forms are kept for the whole text, 4 bytes for each word."""
+        if not self.model.languages:
+            return
+        self.number, self.scores = {}, self.scores[:0]
+        left, pieces = _words(text), []
+        while piece := list(islice(left, _WORDS_AT_ONCE)):
+            forms = self._forms(piece, keep=True).astype(np.int32)
+            forms = forms[self.scores[forms].any(1)]
+            if len(forms):
+                pieces.append(forms)
+        if pieces:
+            mean = mean_of_long_text([lambda f=f: self.scores[f] for f in pieces], self.model.moves, self.model.start)
+            names[at], shares[at] = self.model.languages[mean.argmax()], min(1.0, mean.max())
+
     def _label(self, words: list[str], sizes: list[int], at: int, names: list[str], shares: np.ndarray) -> None:
         if not words or not self.model.languages:
             return
