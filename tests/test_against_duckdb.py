@@ -8,7 +8,6 @@ import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from vintage.plans import analysis, audits, directory, downloads, gold, history, monitoring, observations, population, reference
 from vintage.plans import analysis_duckdb as asql
@@ -17,16 +16,9 @@ from vintage.plans import gold_duckdb as gsql
 from vintage.plans import observations_duckdb as osql
 from vintage.plans import reference_duckdb as rsql
 
-
-def _rounded(job, column):
-    """The job with a column of means rounded, which depend on the order of adding."""
-    return lambda spark, folder: job(spark, folder).withColumn(column, F.round(column, 9))
-
-
 CASES = {
     "suspects": (analysis.suspect_observations, asql.SUSPECT_OBSERVATIONS),
     "rebased": (analysis.rebased_index_series, asql.REBASED_INDEX_SERIES),
-    "adjusted": (_rounded(analysis.seasonally_adjusted_quarters, "adjusted_value"), asql.SEASONALLY_ADJUSTED_QUARTERS),
     "best_year_changes": (audits.best_year_changes, asql.BEST_YEAR_CHANGES),
     "reconciliation": (audits.refresh_reconciliation, asql.REFRESH_RECONCILIATION),
     "metadata_span": (audits.metadata_span_audit, asql.METADATA_SPAN_AUDIT),
@@ -124,3 +116,12 @@ def test_job_matches_duckdb(spark, data_root, case, folder_name):
     got = _sorted(job(spark, str(folder)).collect())
     expected = _sorted(_duckdb_rows(folder, sql))
     assert got == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_seasonal_adjustment_matches_duckdb(spark, data_root, folder_name):
+    """Its means depend on the order of adding, so they are compared with a tolerance."""
+    folder = data_root / folder_name
+    got = {tuple(r)[:4]: r[4] for r in analysis.seasonally_adjusted_quarters(spark, str(folder)).collect()}
+    expected = {r[:4]: r[4] for r in _duckdb_rows(folder, asql.SEASONALLY_ADJUSTED_QUARTERS)}
+    assert got.keys() == expected.keys() and all(math.isclose(got[k], expected[k], abs_tol=1e-9) for k in expected)

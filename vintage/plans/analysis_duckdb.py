@@ -34,7 +34,7 @@ d AS (SELECT series_id, period, value - (avg(value) OVER (w ROWS BETWEEN 2 PRECE
       FROM n WINDOW w AS (PARTITION BY series_id ORDER BY q) QUALIFY lag(q, 2) OVER w = q - 2 AND lead(q, 2) OVER w = q + 2),
 p AS (SELECT series_id, period, avg(away) AS mean FROM d GROUP BY ALL),
 f AS (SELECT series_id, period, mean - avg(mean) OVER (PARTITION BY series_id) AS factor, count(*) OVER (PARTITION BY series_id) AS periods FROM p)
-SELECT series_id, year, period, value, round(value - factor, 9) AS adjusted_value FROM n JOIN f USING (series_id, period) WHERE periods = 4
+SELECT series_id, year, period, value, value - factor AS adjusted_value FROM n JOIN f USING (series_id, period) WHERE periods = 4
 """
 
 BEST_YEAR_CHANGES = f"""
