@@ -20,6 +20,11 @@ from vintage.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.4
 
 
+def _as_rows(docs: DataFrame, *more: str) -> DataFrame:
+    """Whole rows in one column beside those that a stage reads, so that no names clash."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", *more)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rejects texts without letters and texts in no one language."""
     model = language.fit(docs)
@@ -38,19 +43,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keeps of each group of near copies the document with the smallest id, once if its row repeats."""
     groups = jaccard.similar_groups(docs)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"])
+    rows = _as_rows(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     leaks = contamination.find_leaks(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    return _as_rows(docs).join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draws documents so that sources come near their target weights, in shuffled shards."""
-    return mixing.mix(docs)
+    """Draws documents so that sources come near their target weights, in shuffled shards. Adds
+    the columns of the mixture that the documents don't have themselves."""
+    mixed = mixing.mix(_as_rows(docs, "source"))
+    return mixed.select("row.*", *[c for c in mixed.columns if c not in ("row", *docs.columns)])
 
 
 STAGES = [

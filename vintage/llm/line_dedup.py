@@ -28,7 +28,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     (a hash of its text), and ``runs``, its runs from first to last line (from 0), in order."""
     lines = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_copy"),
                         F.posexplode(F.split(text_col, "\n")).alias("line", "_text"))
-    lines = lines.select("_id", "_copy", "line", F.xxhash64(F.trim(F.regexp_replace("_text", r"[\t\r]+$", ""))).alias("hash"),
+    lines = lines.select("_id", "_copy", "line", F.xxhash64(F.regexp_replace("_text", r"^[ \t\r]+|[ \t\r]+$", "")).alias("hash"),
                          F.regexp_count("_text", F.lit(_WORD)).alias("words")).filter("words > 0")
     # Repeated rows have the same lines; each line counts once.
     lines = lines.groupBy("_id", "_copy").agg(F.collect_set(F.struct("line", "hash", "words")).alias("lines"))
@@ -71,12 +71,12 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "do
     """The documents without their repeated runs, and ``removed``: the runs cut from each,
     from first to last line; empty where nothing was cut."""
     runs = repeated_runs(docs, min_words, id_col, text_col)
-    key = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_copy"))
-    joined = docs.drop("removed").join(runs, key, "left")
-    kept = F.expr(f"""array_join(flatten(transform(sequence(0, size(runs)), k -> slice(split(`{text_col}`, '\\n'),
+    # Rows travel as one column, so no name of theirs can clash.
+    rows = docs.drop("removed").select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.col(text_col).alias("body"))
+    joined = rows.join(runs, F.col("own_id").eqNullSafe(F.col("_id")) & (F.xxhash64("body") == F.col("_copy")), "left")
+    kept = F.expr("""array_join(flatten(transform(sequence(0, size(runs)), k -> slice(split(body, '\\n'),
         if(k = 0, 1, runs[k - 1].last + 2),
-        if(k = size(runs), size(split(`{text_col}`, '\\n')), runs[k].first) - if(k = 0, 0, runs[k - 1].last + 1)))), '\\n')""")
-    text = F.when(F.col("runs").isNull(), F.col(text_col)).otherwise(kept)
+        if(k = size(runs), size(split(body, '\\n')), runs[k].first) - if(k = 0, 0, runs[k - 1].last + 1)))), '\\n')""")
+    text = F.when(F.col("runs").isNull(), F.col("body")).otherwise(kept)
     removed = F.coalesce("runs", F.expr("cast(array() as array<struct<first:int,last:int>>)"))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed"],
-                         removed.alias("removed"))
+    return joined.select(F.col("row").withField(f"`{text_col}`", text).alias("row"), removed.alias("removed")).select("row.*", "removed")
