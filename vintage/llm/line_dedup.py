@@ -28,7 +28,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     (a hash of its text), and ``runs``, its runs from first to last line (from 0), in order."""
     lines = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_copy"),
                         F.posexplode(F.split(text_col, "\n")).alias("line", "_text"))
-    lines = lines.select("_id", "_copy", "line", F.xxhash64(F.regexp_replace("_text", r"^[ \t\r]+|[ \t\r]+$", "")).alias("hash"),
+    lines = lines.select("_id", "_copy", "line", F.xxhash64(F.btrim("_text", F.lit(" \t\r"))).alias("hash"),
                          F.regexp_count("_text", F.lit(_WORD)).alias("words")).filter("words > 0")
     # Repeated rows have the same lines; each line counts once.
     lines = lines.groupBy("_id", "_copy").agg(F.collect_set(F.struct("line", "hash", "words")).alias("lines"))
