@@ -18,6 +18,8 @@ from vintage.sources.tables import read_table
 
 #: A text is rejected if no language has at least this share of its words.
 LEAST_LANGUAGE_SHARE = 0.4
+#: Shorter benchmark items, such as single names, also stand in clean documents.
+LEAST_LEAK = 8
 
 
 def _as_rows(docs: DataFrame, *more: str) -> DataFrame:
@@ -48,8 +50,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = contamination.find_leaks(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
+    """Drops documents that hold a benchmark item of ``LEAST_LEAK`` bytes or more."""
+    items = read_table(spark, folder, "benchmark").filter(F.octet_length("text") >= LEAST_LEAK)
+    leaks = contamination.find_leaks(docs, items).select(F.col("doc_id").alias("_leak")).distinct()
     return _as_rows(docs).join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti").select("row.*")
 
 

@@ -9,6 +9,7 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from vintage.llm import neighbours, web_archive
@@ -35,6 +36,19 @@ def test_recall_against_all_products(spark):
     assert hits / (10 * len(got)) >= 0.9
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall_on_given_tables(spark, data_root, size):
+    vectors = spark.read.parquet(f"{data_root}/{size}/embeddings.parquet")
+    kept = vectors.filter(neighbours.usable(F.col("embedding"))).groupBy("vec_id").agg(F.min("embedding").alias("e")).toPandas()
+    ids, points = kept["vec_id"].to_numpy(), np.stack(kept["e"]).astype(float)
+    asked = np.flatnonzero(ids % 20 == 0)
+    products = points[asked] @ points.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    expected = {(int(ids[q]), int(v)) for q, row in zip(asked, products) for v in ids[np.lexsort((ids, -row))[:20]]}
+    got = {(r.query_id, r.vec_id) for r in neighbours.search(vectors, vectors.filter("vec_id % 20 = 0")).collect()}
+    assert len(got) == len(expected) and len(got & expected) >= 0.9 * len(expected)
+
+
 def test_few_vectors_and_none(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id bigint, embedding array<double>")
     got = neighbours.search(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
@@ -57,6 +71,14 @@ def test_pages_come_back_from_archives(spark, scratch):
     assert web_archive.archive_pages(pages.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_records_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "_NEAR", 20_000)
+    random = np.random.default_rng(1)
+    pages = spark.createDataFrame([(i, "u", random.bytes(4000).hex()) for i in range(200)], "page_id bigint, url string, html string")
+    records = web_archive.archive_pages(pages.coalesce(1), f"{scratch}/archives")
+    assert len({r[0] for r in records.select(F.spark_partition_id()).collect()}) > 4 and records.count() == 200
+
+
 def test_compressed_records_and_64_bit_directories(spark, scratch):
     record = web_archive._record(9, "http://c", b"hello", None, False, "2024-01-01T00:00:00Z")
     packed, out = gzip.compress(record), io.BytesIO()

@@ -5,10 +5,11 @@ m + 1 - q(e + 1) of the item's q-grams, and these lie on close diagonals (place
 minus place in the item). So shared q-grams are counted in bands of diagonals that overlap
 by e; bands that reach the bound are kept, and an alignment within the band verifies them.
 
-Case of A-Z and kinds of white space don't count as edits. Items under ``GRAM`` bytes are
-too short to tell a leak from chance and are left out, as are null ones. Null and empty
-documents hold nothing. Every row is searched by itself, so repeated rows give repeated
-results. Items are searched for in blocks of bounded size, each sent to all tasks.
+Case of A-Z and kinds of white space don't count as edits. Items under ``GRAM`` bytes have no
+q-grams and are found where they stand exactly, not inside a longer word or number of ASCII
+letters and digits. Null and blank items are left out. Null and empty documents hold nothing.
+Every row is searched by itself, so repeated rows give repeated results. Items are searched
+for in blocks of bounded size, each sent to all tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _FOLD[ord("A"):ord("Z") + 1] += 32
 _FOLD[0x09:0x0E] = 0x20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 22
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz"]] = True
 
 
 class Index(NamedTuple):
@@ -55,9 +58,14 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return (value ^ (value >> np.uint64(32))) * _BASE
 
 
+def _folded(text: str) -> bytes:
+    return _FOLD[np.frombuffer(text.encode(), np.uint8)].tobytes()
+
+
 def build_index(items: list[tuple[object, str]]) -> Index:
-    folded = [(key, _FOLD[np.frombuffer(text.encode(), np.uint8)].tobytes()) for key, text in items]
-    folded = [(key, text) for key, text in folded if len(text) >= GRAM]
+    """The index of all items with q-grams."""
+    folded = [(key, _folded(text)) for key, text in items]
+    folded = [(key, text) for key, text in folded if text.strip() and len(text) >= GRAM]
     sizes = np.array([len(text) for _, text in folded], np.int64)
     edits = np.minimum(sizes // BYTES_PER_EDIT, np.maximum(0, (sizes + 1) // GRAM - 2))
     lists = [_grams(np.frombuffer(text, np.uint8)) for _, text in folded]
@@ -133,6 +141,37 @@ def search(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tuple[in
     return sorted(out)
 
 
+def short_items(items: list[tuple[object, str]]) -> dict[int, dict[int, list[object]]]:
+    """Ids of the items without q-grams, by length in bytes and the bytes as a number."""
+    out: dict[int, dict[int, list[object]]] = {}
+    for key, text in items:
+        folded = _folded(text)
+        if folded.strip() and len(folded) < GRAM:
+            out.setdefault(len(folded), {}).setdefault(int.from_bytes(folded), []).append(key)
+    return out
+
+
+def search_short(items: dict[int, dict[int, list[object]]], data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, object, int, int, int]]:
+    """Places of items without q-grams: row, id, start and end in the row's bytes, and no edits."""
+    out = []
+    for length, known in items.items():
+        value = np.zeros(max(0, len(data) - length + 1), np.int64)
+        for k in range(length):
+            value = value << 8 | data[k:k + len(value)]
+        at = np.flatnonzero(np.isin(value, np.array(list(known), np.int64)))
+        row = np.searchsorted(offsets, at, "right") - 1
+        begin, end = offsets[row], offsets[row + 1]
+        before = (at > begin) & _IN_WORD[data[at - 1]] & _IN_WORD[data[at]]
+        after = (at + length < end) & _IN_WORD[data[at + length - 1]] & _IN_WORD[data[np.minimum(at + length, len(data) - 1)]]
+        fits = (at + length <= end) & ~before & ~after
+        free: dict[tuple[int, int], int] = {}
+        for i, start, number in zip(row[fits].tolist(), (at - begin)[fits].tolist(), value[at[fits]].tolist()):
+            if start >= free.get((i, number), 0):
+                free[i, number] = start + length
+                out += [(i, key, start, start + length, 0) for key in known[number]]
+    return out
+
+
 def _characters(data: np.ndarray) -> int:
     return int(np.count_nonzero((data & 0xC0) != 0x80))
 
@@ -151,18 +190,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def block(number: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).orderBy("item_id", "text").collect()
-        index = sc.broadcast(tuple(build_index([(r.item_id, r.text) for r in rows])))
+        texts = sc.broadcast([(r.item_id, r.text) for r in rows])
 
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Index(*index.value)
+            known, short = build_index(texts.value), short_items(texts.value)
             for batch in batches:
                 found = []
                 data, offsets = utf8(batch.column(1))
                 for first, _, part, at in slices(_FOLD[data], offsets):
-                    for row, i, start, end, edits in search(known, part, at) if known.items else ():
+                    places = [(row, known.items[i][0], *place) for row, i, *place in (search(known, part, at) if known.items else ())]
+                    # Characters are counted from one place to the next, so that many places in a long text cost little.
+                    last, byte, character = -1, 0, 0
+                    for row, item, start, end, edits in sorted(places + search_short(short, part, at), key=lambda x: (x[0], x[2])):
                         own = data[offsets[first + row]:offsets[first + row + 1]]
-                        begin = _characters(own[:start])
-                        found.append((first + row, known.items[i][0], begin, begin + _characters(own[start:end]), edits))
+                        byte, character = (byte, character) if row == last else (0, 0)
+                        character += _characters(own[byte:start])
+                        last, byte = row, start
+                        found.append((first + row, item, character, character + _characters(own[start:end]), edits))
                 if found:
                     rows, keys, *numbers = zip(*found)
                     yield pa.RecordBatch.from_arrays(

@@ -12,6 +12,7 @@ Null text is empty. Rows are independent, so repeated rows get the same result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,30 +27,65 @@ FORMS = (
 )
 #: Shorter tokens say too little to be judged by their characters.
 TOKEN = r"([A-Za-z0-9+/_.=-]{16,})"
+#: Spans gathered at a time.
+_RUN = 64
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
-def located(text: Column, pattern: str, kind: str, rank: int, group: int = 3, least: int = 1) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _gathered(items: Column, at: int, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """Goes through the items with a running number that begins with ``at``. For the number
+    and an item, ``step`` gives the next number, a span, and whether to keep the span."""
+    none = F.lit(None).cast(_SPANS)
+    empty = F.coalesce(none, F.array().cast(_SPANS))
+
+    def add(state: Column, item: Column) -> Column:
+        following, span, wanted = step(state["at"], item)
+        found = F.when(wanted, F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(following.alias("at"), found.alias("found"))
+
+    def add_run(state: Column, run: Column) -> Column:
+        inner = F.aggregate(run, F.struct(state["at"].alias("at"), empty.alias("found")), add)
+        return _once(inner, lambda new: F.struct(new["at"].alias("at"), F.concat(state["found"], F.array(new["found"])).alias("found")))
+
+    # Adding to an array copies it, so spans are gathered in runs and the runs in a list.
+    runs = _once(items, lambda all_: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / _RUN).cast("int")),
+                                                 lambda i: F.slice(all_, i * _RUN + 1, F.lit(_RUN))))
+    lists = F.array().cast(f"array<{_SPANS}>")
+    return F.flatten(F.aggregate(runs, F.struct(F.lit(at).alias("at"), lists.alias("found")), add_run, lambda state: state["found"]))
+
+
+def located(text: Column, pattern: str, kind: str, rank: int, group: int = 3, least: int = 1,
+            accept: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """Places of all matches, leftmost first and not overlapping, whose ``group`` has at
-    least ``least`` characters. Groups 1 and 2 are the text before a match and the match."""
+    least ``least`` characters and is accepted. Groups 1 and 2 are the text before a match
+    and the match."""
     whole = F.lit(f"(?s)(.*?)({pattern})|.+")
     parts = F.arrays_zip(F.regexp_extract_all(text, whole, F.lit(1)).alias("gap"),
                          F.regexp_extract_all(text, whole, F.lit(2)).alias("hit"),
                          F.regexp_extract_all(text, whole, F.lit(group)).alias("value"))
-    none = F.lit(None).cast(_SPANS)
-    empty = F.coalesce(none, F.array().cast(_SPANS))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def step(at: Column, part: Column) -> tuple[Column, Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.length(part["hit"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
                         part["value"].alias("value"))
-        found = F.when(F.length(part["value"]) >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, span, (F.length(part["value"]) >= least) & accept(part["value"])
+
+    return F.when(F.regexp_like(text, F.lit(pattern)), _gathered(parts, 0, step)).otherwise(F.array().cast(_SPANS))
+
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda state: state["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(empty)
+def apart(spans: Column, others: Column) -> Column:
+    """The random strings among ``spans`` that overlap none of the known forms ``others``, last first."""
+    known = lambda span: span["rank"] < len(FORMS)
+    after = lambda at, s: (F.when(known(s), F.greatest(at, s["end"])).otherwise(at), s, known(s) | (s["start"] >= at))
+    before = lambda at, s: (F.when(known(s), F.least(at, s["start"])).otherwise(at), s, ~known(s) & (s["end"] <= at))
+    return _gathered(F.reverse(_gathered(F.array_sort(F.concat(others, spans)), 0, after)), 2 ** 31 - 1, before)
 
 
 def known_forms(text: Column) -> Column:
@@ -107,8 +143,8 @@ def scan(docs: DataFrame, ratios: list[float], least: float = 10.0, text_col: st
     strings outside them, kind ``random``), each by start."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.withColumn("known", known_forms(text))
-    tokens = F.filter(located(text, TOKEN, "random", len(FORMS)), lambda s: (likelihood_ratio(s["value"], ratios) >= least)
-                      & ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    likely = located(text, TOKEN, "random", len(FORMS), accept=lambda token: likelihood_ratio(token, ratios) >= least)
+    tokens = F.when(F.size("known") > 0, apart(likely, F.col("known"))).otherwise(likely)
     return rows.withColumn("secrets", F.array_sort(F.concat("known", tokens)))
 
 

@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Blocks per source. The driver plans with one number per source and block, never per document.
-BLOCKS = 1024
+#: There are more for many shards, and fewer, but at least 32, for more sources than fit ``PLANNED``.
+BLOCKS, PLANNED = 1024, 2_000_000
+#: Bytes of text that a shard holds, and the least number of shards.
+SHARD_BYTES, SHARDS = 1_000_000_000, 16
 #: Up to this many planned rows are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 200_000
 
@@ -75,18 +78,28 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
     return np.vstack([split_quotas(half, left, random), split_quotas(quotas - half, shards - left, random)])
 
 
-def draws(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, shards: int = 16, seed: int = 7,
+def shard_count(docs: DataFrame, text_col: str = "text") -> int:
+    """How many shards hold the documents' texts."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(SHARDS, size // SHARD_BYTES)
+
+
+def draws(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, shards: int | None = None, seed: int = 7,
           id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Adds to every document its ``size`` in words, its source's ``source_size`` and
-    ``target``, and ``shards``: the output shards that draw it, once for each draw."""
+    ``target``, and ``shards``: the output shards that draw it, once for each draw. Without a
+    number of shards it follows from the size of all texts."""
     spark = docs.sparkSession
+    shards = shards or shard_count(docs, text_col)
+    sources = docs.select(F.col(source_col).cast("string")).distinct().count()
+    blocks = max(32, min(max(BLOCKS, 4 * shards), PLANNED // max(1, sources)))
     rows = docs.withColumns({
         "size": word_count(F.col(text_col)), "_source": F.col(source_col).cast("string"),
-        "_block": F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(BLOCKS)).cast("int")})
+        "_block": F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(blocks)).cast("int")})
     counted = rows.groupBy("_source", "_block").agg(F.sum("size").alias("size")).toPandas()
     words: dict[str | None, np.ndarray] = {}
     for source, block, size in zip(counted["_source"], counted["_block"], counted["size"]):
-        words.setdefault(source if isinstance(source, str) else None, np.zeros(BLOCKS, np.int64))[block] = size
+        words.setdefault(source if isinstance(source, str) else None, np.zeros(blocks, np.int64))[block] = size
     names = sorted(words, key=lambda s: (s is None, s or ""))
     target = source_targets({s: int(words[s].sum()) for s in names}, weights, most)
     random = np.random.default_rng(seed)
@@ -94,7 +107,7 @@ def draws(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3
     quota = split_quotas(np.array([times[s].sum() for s in names], np.int64), shards, random) if names else None
     plan = []
     for i, s in enumerate(names):
-        drawn = random.permutation(np.repeat(np.arange(BLOCKS), times[s]))
+        drawn = random.permutation(np.repeat(np.arange(blocks), times[s]))
         shard = np.repeat(np.arange(shards), quota[:, i])
         by_block = np.split(shard[np.argsort(drawn, kind="stable")], np.cumsum(times[s])[:-1])
         plan += [(s, b, int(words[s].sum()), target[s], x.tolist()) for b, x in enumerate(by_block)]
@@ -107,11 +120,14 @@ def draws(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3
     return joined.drop("_source", "_block", "_s", "_b")
 
 
-def mix(docs: DataFrame, shards: int = 16, seed: int = 7, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mixture: a row for every draw of a document, with its ``shard``, the shards'
-    rows shuffled. Columns ``size``, ``source_size``, ``target`` and ``shard`` are added."""
-    drawn = draws(docs, shards=shards, seed=seed, id_col=id_col, **options)
+def mix(docs: DataFrame, shards: int | None = None, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
+        **options) -> DataFrame:
+    """The mixture: a row for every draw of a document, with its ``shard``. Each shard is a
+    partition of its own, whose rows are shuffled. Columns ``size``, ``source_size``,
+    ``target`` and ``shard`` are added."""
+    shards = shards or shard_count(docs, text_col)
+    drawn = draws(docs, shards=shards, seed=seed, id_col=id_col, text_col=text_col, **options)
     each = drawn.select(*[c for c in drawn.columns if c not in ("shards", "shard")],
                         F.posexplode("shards").alias("_copy", "shard"))
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col("_copy"), F.col("shard"))
-    return each.repartition(shards, "shard").sortWithinPartitions("shard", order).drop("_copy")
+    return each.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", order).drop("_copy")

@@ -30,37 +30,39 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(points: np.ndarray, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int, projections: int = 96,
-            collisions: float = 0.75, share: float = 0.1, seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def nearest(points: np.ndarray, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int, projections: int = 128,
+            collisions: float = 0.6, share: float = 0.1, least: int = 400, seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every query up to ``k`` points with a large inner product, other than the one with
     id ``own``: numbers of queries, numbers of points, and products. A point is a candidate
     after colliding in the share ``collisions`` of the projections; windows widen until
-    ``share`` of all points are candidates."""
+    ``share`` of all points, and ``least`` of them, are candidates."""
     n = len(points)
     norms = np.linalg.norm(points, axis=1)
     longest = norms.max()
     even = np.hstack([points, np.sqrt(np.maximum(0, longest ** 2 - norms ** 2))[:, None]]) / longest
     flat = np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1))])
     lines = np.random.default_rng(seed).standard_normal((even.shape[1], projections))
-    lines /= np.linalg.norm(lines, axis=0)
-    values, centres = even @ lines, flat @ lines
-    arrays = np.sort(values, axis=0).T
-    # The sorted arrays are cut into 256 equal pieces; windows widen by whole pieces, so that
-    # one comparison of bytes tells which points collide.
-    piece = np.empty((projections, n), np.uint8)
-    np.put_along_axis(piece, np.argsort(values, axis=0).T, (np.arange(n) * 256 // n).astype(np.uint8)[None, :], axis=1)
-    need, wanted = int(np.ceil(collisions * projections)), min(n, k + 1 + int(np.ceil(share * n)))
-    reach = np.array([0.6 * 1.15 ** step / np.sqrt(even.shape[1]) for step in range(60)])
-    low = np.stack([np.searchsorted(a, c[:, None] - reach, "left") for a, c in zip(arrays, centres.T)]) * 256 // n
-    high = np.stack([np.searchsorted(a, c[:, None] + reach, "right") for a, c in zip(arrays, centres.T)]) * 256 // n
-    low, high = np.minimum(low, 255).astype(np.uint8), np.minimum(high, 255).astype(np.uint8)
+    values, centres = (even @ lines).T, (flat @ lines).T
+    order = np.argsort(values, axis=1).astype(np.int32)
+    arrays = np.take_along_axis(values, order, axis=1)
+    need, wanted = int(np.ceil(collisions * projections)), min(n, max(least, k + 1, int(np.ceil(share * n))))
+    # The last window holds everything, so a search always ends.
+    reach = np.append(0.2 * 1.15 ** np.arange(40), np.inf)
+    low = np.stack([np.searchsorted(a, c[:, None] - reach, "left") for a, c in zip(arrays, centres)])
+    high = np.stack([np.searchsorted(a, c[:, None] + reach, "right") for a, c in zip(arrays, centres)])
     out, step = [], 0
     for q in range(len(queries)):
-        step = max(0, step - 3)  # most queries need about as wide a window as the last one
+        step = max(0, step - 2)  # most queries need about as wide a window as the last one
+        count = np.zeros(n, np.int64)
+        begin = end = low[:, q, step]
         while True:
-            inside = (piece - low[:, q, step, None]) <= (high[:, q, step] - low[:, q, step])[:, None]
-            candidate = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= need
-            if np.count_nonzero(candidate) >= wanted or step == len(reach) - 1:
+            # Only what newly enters a window at either side is counted.
+            wider, further = low[:, q, step], high[:, q, step]
+            entered = [part for a, *at in zip(order, wider, begin, end, further) for part in (a[at[0]:at[1]], a[at[2]:at[3]])]
+            count += np.bincount(np.concatenate(entered), minlength=n)
+            begin, end = wider, further
+            candidate = count >= need
+            if np.count_nonzero(candidate) >= wanted:
                 break
             step += 1
         found = np.flatnonzero(candidate & (ids != own[q]))

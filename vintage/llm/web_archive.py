@@ -33,6 +33,8 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "<urn:page:%s>"
 #: One record is read at a time; so many are handed on together at most, or so many bytes.
 _ROWS, _BYTES = 500, 8_000_000
+#: Bytes of a package read in one go, and the most that a task should read.
+_NEAR, _TASK = 4_000_000, 128_000_000
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -192,7 +194,10 @@ def read_records(records: DataFrame) -> DataFrame:
                             out, size = [], 0
         yield pd.DataFrame(out, columns=columns)
 
-    near = records.repartition("path", F.floor(F.col("offset") / 16_000_000)).sortWithinPartitions("path", "offset")
+    # Spark sees only the small list of records, so the number of tasks comes from their bytes.
+    size = records.agg(F.sum("length")).first()[0] or 0
+    tasks = 1 + max(size // _TASK, min(size // _NEAR, 2 * records.sparkSession.sparkContext.defaultParallelism))
+    near = records.repartition(tasks, "path", F.floor(F.col("offset") / _NEAR)).sortWithinPartitions("path", "offset")
     return near.mapInPandas(read, "name string, record_type string, url string, payload_bytes bigint, "
                                   "payload_digest string, refers_to string, payload binary")
 
