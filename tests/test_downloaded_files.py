@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import re
+import threading
 
 import pytest
 
@@ -64,3 +65,17 @@ def test_columns_of_one_name_fail(spark, scratch):
     rows = spark.createDataFrame([(1, "a", dt.datetime(2025, 1, 1), None, "Col A\tcol_a\n1\t2\n")], SCHEMA)
     with pytest.raises(Exception, match="two header names become one in a"):
         load_latest_files(spark, rows, scratch)
+
+
+def test_tables_are_registered_side_by_side(spark, scratch, monkeypatch):
+    rows = [(i, f"file {i}", dt.datetime(2025, 1, 1), None, f"Code\tText {i % 2}\n{i}\tx\n") for i in range(4)]
+    together, sql = threading.Barrier(4, timeout=60), type(spark).sql
+
+    def waiting(session, query, *args, **kwargs):
+        if "VIEW" in query:
+            together.wait()  # fails unless all four are on their way
+        return sql(session, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", waiting)
+    load_latest_files(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert [spark.table(f"bronze.px_file_{i}_raw").first()[0] for i in range(4)] == ["0", "1", "2", "3"]

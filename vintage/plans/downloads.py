@@ -3,7 +3,9 @@ set aside. Also the first manifest of all sources, from their downloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintage.functions.text import slug
@@ -19,6 +21,8 @@ from vintage.sources.tables import read_table
 
 #: Schema that holds every object's latest file under its table name.
 FILES_SCHEMA = "bronze"
+#: Tables registered at once; each waits for the file system and for a small job that reads its columns.
+REGISTERED_AT_ONCE = 16
 
 
 def download_outcomes(downloads: DataFrame) -> DataFrame:
@@ -74,25 +78,31 @@ def load_latest_files(spark: SparkSession, downloads: DataFrame, root: str) -> D
     ``root/files/<layout>/table_name=<name>``, so there are as many writes as headers differ.
     Other sessions read each by its name, such as ``bronze.px_codes_sector_raw``; a file with only
     a header is an empty table."""
-    files = TableStore(spark, root).write(latest_files(downloads), "latest_files")
+    # Stored by layout, so that writing the files of one header reads no others.
+    latest = latest_files(downloads).withColumn("layout", F.xxhash64("names"))
+    files = TableStore(spark, root).write(latest, "latest_files", partition_by=["layout"])
     check_table_names(files)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {FILES_SCHEMA}")
     # One small row per file: its name, header and whether any line follows.
-    tables = files.select("table_name", "names", (F.size("lines") > 0).alias("has_lines")).orderBy("table_name").collect()
-    layouts = sorted({tuple(t.names) for t in tables})
+    tables = files.select("table_name", "names", "layout", (F.size("lines") > 0).alias("has_lines")).orderBy("table_name").collect()
+    layouts = {names: (number, layout) for number, (names, layout) in enumerate(sorted({(tuple(t.names), t.layout) for t in tables}))}
     line = files.select("*", F.explode("lines").alias("line")).withColumn("fields", F.split("line", "\t"))
-    for number, names in enumerate(layouts):
+    for names, (number, layout) in layouts.items():
         columns = [F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names) if name]
         if columns:
-            same = line.filter(F.col("names") == F.array(*map(F.lit, names)))
+            same = line.filter((F.col("layout") == layout) & (F.col("names") == F.array(*map(F.lit, names))))
             same.select("table_name", *columns).write.partitionBy("table_name").parquet(f"{root}/files/{number}")
-    for table in tables:
+
+    def register(table: Row) -> None:
         columns = [f"`{name}`" for name in table.names if name]
-        rows = f"{', '.join(columns)} FROM parquet.`{root}/files/{layouts.index(tuple(table.names))}/table_name={table.table_name}`"
+        rows = f"{', '.join(columns)} FROM parquet.`{root}/files/{layouts[tuple(table.names)][0]}/table_name={table.table_name}`"
         nothing = f"{', '.join(f'CAST(NULL AS STRING) AS {c}' for c in columns)} WHERE false"
         if columns:
             spark.sql(f"CREATE OR REPLACE VIEW {FILES_SCHEMA}.{table.table_name} AS SELECT {rows if table.has_lines else nothing}")
 
+    with ThreadPoolExecutor(REGISTERED_AT_ONCE) as pool:
+        list(pool.map(register, tables))
+
     cells = files.select("table_name", "source_object", "names", F.explode_outer("lines").alias("line")).select(
         "table_name", "source_object", "line", F.split("line", "\t").alias("fields"), F.posexplode("names").alias("place", "column_name"))
     value = F.nullif(F.get("fields", F.col("place")), F.lit(""))
