@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vintage.operators.manifest import upsert
 from vintage.sources.store import TableStore
 
 FILE_KEY = ["version", "source_file"]
@@ -32,8 +31,9 @@ class FileCounts:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.exists("file_counts"):
-            current = self.store.read("file_counts")
-            self.store.write(upsert(current, batch, FILE_KEY), "file_counts")
+            # A file's running totals never fall, so its greatest are its latest.
+            both = self.store.read("file_counts").unionByName(batch)
+            self.store.write(both.groupBy(*FILE_KEY).agg(F.max("lines").alias("lines"), F.max("landed_at").alias("landed_at")), "file_counts")
         else:
             self.store.write(batch, "file_counts")
 
