@@ -79,3 +79,13 @@ def test_tables_are_registered_side_by_side(spark, scratch, monkeypatch):
     monkeypatch.setattr(type(spark), "sql", waiting)
     load_latest_files(spark, spark.createDataFrame(rows, SCHEMA), scratch)
     assert [spark.table(f"bronze.px_file_{i}_raw").first()[0] for i in range(4)] == ["0", "1", "2", "3"]
+
+
+def test_naming_a_file_runs_no_job(spark, tmp_path):
+    def jobs(files):
+        rows = [(i, f"same {i}", dt.datetime(2025, 1, 1), None, f"Code\tText\n{i}\tx\n") for i in range(files)]
+        before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        load_latest_files(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path / str(files)))
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - before
+
+    assert jobs(12) < jobs(2) + 5

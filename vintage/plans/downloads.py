@@ -3,6 +3,7 @@ set aside. Also the first manifest of all sources, from their downloads."""
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -21,7 +22,9 @@ from vintage.sources.tables import read_table
 
 #: Schema that holds every object's latest file under its table name.
 FILES_SCHEMA = "bronze"
-#: Tables registered at once; each waits for the file system and for a small job that reads its columns.
+#: Schema of the tables that hold all files of one header together, one partition each.
+LAYOUTS_SCHEMA = "bronze_layouts"
+#: Layouts written and tables registered at once; each waits for the file system or the catalog.
 REGISTERED_AT_ONCE = 16
 
 
@@ -77,30 +80,44 @@ def load_latest_files(spark: SparkSession, downloads: DataFrame, root: str) -> D
     its columns. Tables with equal columns are written together, each to its own folder
     ``root/files/<layout>/table_name=<name>``, so there are as many writes as headers differ.
     Other sessions read each by its name, such as ``bronze.px_codes_sector_raw``; a file with only
-    a header is an empty table."""
+    a header is an empty table. A name is a view of its partition of the layout's table, whose
+    columns the catalog knows, so that naming a file reads no file."""
     # Stored by layout, so that writing the files of one header reads no others.
     latest = latest_files(downloads).withColumn("layout", F.xxhash64("names"))
     files = TableStore(spark, root).write(latest, "latest_files", partition_by=["layout"])
     check_table_names(files)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {FILES_SCHEMA}")
+    for schema in (FILES_SCHEMA, LAYOUTS_SCHEMA):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    layout_tables = f"{LAYOUTS_SCHEMA}.files_{uuid.uuid4().hex[:12]}"
     # One small row per file: its name, header and whether any line follows.
     tables = files.select("table_name", "names", "layout", (F.size("lines") > 0).alias("has_lines")).orderBy("table_name").collect()
     layouts = {names: (number, layout) for number, (names, layout) in enumerate(sorted({(tuple(t.names), t.layout) for t in tables}))}
-    line = files.select("*", F.explode("lines").alias("line")).withColumn("fields", F.split("line", "\t"))
-    for names, (number, layout) in layouts.items():
+    writers = spark.sparkContext.defaultParallelism
+
+    def write(layout: tuple) -> None:
+        names, (number, key) = layout
         columns = [F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(names) if name]
-        if columns:
-            same = line.filter((F.col("layout") == layout) & (F.col("names") == F.array(*map(F.lit, names))))
-            same.select("table_name", *columns).write.partitionBy("table_name").parquet(f"{root}/files/{number}")
+        if not columns:
+            return
+        folder, table = f"{root}/files/{number}", f"{layout_tables}_{number}"
+        # Small files take their time one by one, whatever their size, so they are spread by number.
+        same = files.filter((F.col("layout") == key) & (F.col("names") == F.array(*map(F.lit, names)))).repartition(writers, "table_name")
+        rows = same.select("table_name", F.explode("lines").alias("line")).withColumn("fields", F.split("line", "\t")).select("table_name", *columns)
+        # Tasks move their own files into place, which one process would do file by file.
+        rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("table_name").parquet(folder)
+        fields = ", ".join(f"`{name}` STRING" for name in [*filter(None, names), "table_name"])
+        spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet PARTITIONED BY (table_name) LOCATION '{folder}'")
+        spark.catalog.recoverPartitions(table)
 
     def register(table: Row) -> None:
         columns = [f"`{name}`" for name in table.names if name]
-        rows = f"{', '.join(columns)} FROM parquet.`{root}/files/{layouts[tuple(table.names)][0]}/table_name={table.table_name}`"
+        rows = f"{', '.join(columns)} FROM {layout_tables}_{layouts[tuple(table.names)][0]} WHERE table_name = '{table.table_name}'"
         nothing = f"{', '.join(f'CAST(NULL AS STRING) AS {c}' for c in columns)} WHERE false"
         if columns:
             spark.sql(f"CREATE OR REPLACE VIEW {FILES_SCHEMA}.{table.table_name} AS SELECT {rows if table.has_lines else nothing}")
 
     with ThreadPoolExecutor(REGISTERED_AT_ONCE) as pool:
+        list(pool.map(write, layouts.items()))
         list(pool.map(register, tables))
 
     cells = files.select("table_name", "source_object", "names", F.explode_outer("lines").alias("line")).select(
