@@ -17,3 +17,11 @@ def test_blank_lines_and_column_orders(spark, tmp_path):
     assert set(everything.columns) == {"_source_file", "a_code", "b", "extra"} and everything.filter("extra = 'z'").count() == 1
     with pytest.raises(ValueError, match="extra"):
         read_tsv(spark, [str(tmp_path)], columns=["extra"])
+
+
+def test_folders_are_read_at_any_depth(spark, tmp_path):
+    for version in ("v=1", "v=2"):
+        (tmp_path / "raw" / version).mkdir(parents=True)
+        (tmp_path / "raw" / version / "one").write_text(f"A\n{version}\n")
+    rows = read_tsv(spark, [str(tmp_path)], root=str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [("raw/v=1/one", "v=1"), ("raw/v=2/one", "v=2")]

@@ -37,12 +37,12 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def read_tsv(spark: SparkSession, paths: Sequence[str], root: str | None = None,
              columns: Sequence[str] | None = None) -> DataFrame:
-    """Read tab-separated files, each with its own header line; every other line, blank ones
-    too, is a row. ``_source_file`` names each row's file, relative to ``root`` when given.
+    """Read tab-separated files, named or in the given folders at any depth, each with its own
+    header line; every other line, blank ones too, is a row. ``_source_file`` names each row's file, relative to ``root`` when given.
     ``columns`` selects the wanted normalised columns (extra ones are ignored; a file that lacks
     one fails the read). Without it, all columns of all files are returned, NULL where a file
     has none."""
-    lines = spark.read.text(list(paths)).select(
+    lines = spark.read.option("recursiveFileLookup", True).text(list(paths)).select(
         "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"))
     # Lines keep their order within a split, so a file's header is the first line of its first split.
