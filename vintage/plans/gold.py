@@ -211,7 +211,10 @@ def refresh_gold(spark: SparkSession, base_dir: str, root: str | None = None) ->
     """Rebuild the four gold tables and publish the three consumer views.
     Returns one row per published object with its kind and row count."""
     root = root or new_run_dir(spark, "gold")
-    g = gold_inputs(spark, base_dir, "gold-silver")
+    tables = Tables(spark, base_dir)
+    run = hist.refresh_history(spark, tables.lines(), new_run_dir(spark, "gold-silver"))
+    current = hist.without_validity(run.store.load(open_only=True)[0])
+    g = GoldInputs(run.history, current, ref_plan.enriched(tables), pop_plan.us_yearly(tables.payloads()))
     store = TableStore(spark, root)
     us = store.write(g.population_yearly, "us_population_yearly")
     yearly = store.write(yearly_stats(g), "yearly_stats")
