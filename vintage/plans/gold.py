@@ -190,7 +190,8 @@ def run_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parity_detects_difference(spark: SparkSession, base_dir: str) -> DataFrame:
-    return planted_parity(spark, best_year_sql_job(spark, base_dir))
+    store = TableStore(spark, new_run_dir(spark, "parity"))
+    return planted_parity(spark, store.write(best_year_sql_job(spark, base_dir), "best_year"))  # read four times
 
 
 def year_over_year_change(spark: SparkSession, base_dir: str) -> DataFrame:
