@@ -73,11 +73,11 @@ def dedup_snapshot(passing: DataFrame, group: list[str]) -> DataFrame:
         *group, F.col("_best.value").alias("value"), F.col("_best.footnote_codes").alias("footnote_codes"))
 
 
-def snapshot(lines: DataFrame) -> DataFrame:
-    """Typed, cleaned, deduplicated snapshot of every version:
+def snapshot(lines: DataFrame, version_col: str = "version") -> DataFrame:
+    """Typed, cleaned, deduplicated snapshot of every version, named by ``version_col``:
     ``version, series_id, year, period, value, footnote_codes``."""
-    passing = passing_lines(clean_lines(lines.select("version", *REQUIRED)))
-    return dedup_snapshot(passing, ["version", *KEY])
+    passing = passing_lines(clean_lines(lines.select(version_col, *REQUIRED)))
+    return dedup_snapshot(passing, [version_col, *KEY])
 
 
 def failed_drop_rules(clean: DataFrame) -> F.Column:

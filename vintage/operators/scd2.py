@@ -141,10 +141,12 @@ def backfill(snapshots: DataFrame, versions: Sequence, keys: Sequence[str], trac
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
     repeated = F.concat(F.lit("a snapshot repeats key "), F.to_json(F.struct(*keys)))
     begins = (prev_vi.isNull() | (prev_vi != F.col("_vi") - 1) | changed).cast("int")
-    starts = rows.withColumn("_start", F.when(prev_vi == F.col("_vi"), F.raise_error(repeated).cast("int")).otherwise(begins))
-    runs = starts.withColumn("_run", F.sum("_start").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    last_in_run = F.max("_vi").over(Window.partitionBy(*keys, "_run"))
-    heads = runs.withColumn("_last", last_in_run).filter(F.col("_start") == 1)
+    latest = F.last("_vi").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    starts = rows.withColumns({"_start": F.when(prev_vi == F.col("_vi"), F.raise_error(repeated).cast("int")).otherwise(begins),
+                               "_prev": prev_vi, "_latest": latest})
+    # A run ends where the row before the next run's first one stands. Both windows share one sort.
+    last_in_run = F.coalesce(F.lead("_prev").over(by_key), F.col("_latest"))
+    heads = starts.filter(F.col("_start") == 1).withColumn("_last", last_in_run)
     end = F.when(F.col("_last") < len(order), F.element_at(lookup, F.col("_last") + 1))
     return heads.select(*keys, *tracked, F.element_at(lookup, F.col("_vi")).alias(START), end.alias(END))
 
