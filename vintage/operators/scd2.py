@@ -255,7 +255,11 @@ def _overlap_counts(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     nonempty = history.filter(F.col(END).isNull() | (F.col(END) > F.col(START))).select(
         *keys, F.col(START).alias("s"), F.coalesce(F.col(END), far).alias("e"))
     by_key = Window.partitionBy(*keys)
-    ranked = nonempty.withColumn("_r", F.row_number().over(by_key.orderBy("s", "e")))
+    in_order = by_key.orderBy("s", "e")
+    # Few keys, none in a correct history, have a row that starts before an earlier one has ended.
+    meets = F.coalesce(F.max("e").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("s"), F.lit(False))
+    ranked = (nonempty.withColumns({"_r": F.row_number().over(in_order), "_meets": meets})
+              .withColumn("_any", F.max("_meets").over(by_key)).filter("_any"))
     points = ranked.select(*keys, F.col("s").alias("t"), F.lit(1).alias("_kind"), F.lit(1).alias("_is_start"),
                            F.lit(None).cast("int").alias("_r")).unionByName(
         ranked.select(*keys, F.col("e").alias("t"), F.lit(0).alias("_kind"), F.lit(0).alias("_is_start"), "_r"))
