@@ -44,9 +44,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps of each group of near copies the document with the smallest id, once if its row repeats."""
     groups = jaccard.similar_groups(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = _as_rows(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"]).select("row.*")
+    key = F.struct("doc_id").alias("key")  # null ids are equal as fields
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
+    # Repeated rows meet where the join has brought them, so texts are shuffled once.
+    rows = docs.select(F.struct("*").alias("row"), key).join(kept, "key", "left_semi").withColumn("text", F.col("row.text"))
+    return rows.dropDuplicates(["key", "text"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

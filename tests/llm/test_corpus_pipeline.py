@@ -50,6 +50,17 @@ def test_one_of_similar_stays(spark, folder):
     assert [i for i, _ in _kept(pipeline.keep_one_of_similar, spark, docs, folder)] == [0, 2]
 
 
+def test_texts_of_similar_documents_are_shuffled_once(spark, folder):
+    docs = _docs(spark, [_words(1, 200), _words(1, 199), _words(2, 100)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pipeline.keep_one_of_similar(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the documents, and the ids of those that stay
+
+
 def test_leaks_leave(spark, folder, item):
     docs = _docs(spark, [f"{_words(3, 30)} {item} {_words(4, 30)}", _words(5, 80), None])
     assert [i for i, _ in _kept(pipeline.drop_benchmark_leaks, spark, docs, folder)] == [1, 2]
