@@ -101,6 +101,18 @@ def test_lost_line_fails_the_refresh(spark, data_root, scratch):
         audits.assert_balanced(audits.reconcile(lines, rejected, run.snapshots.limit(run.snapshots.count() - 1), run.history))
 
 
+def test_lines_are_counted_in_groups(spark):
+    names = "source_file string, version timestamp, line_no int, series_id string, year string, period string, value string, footnote_codes string"
+    random.seed(4)
+    rows = [(f"f{random.randrange(2)}", _time(0), random.choice([None, *range(-70, 400)]), "PRS1", "2020", "Q01", random.choice("1-"), None)
+            for _ in range(3000)]
+    got = audits.line_groups(spark.createDataFrame(rows, names)).collect()
+    assert len(got) <= 2 * (2 + 7 + 1)
+    assert sum(r.copies for r in got) == 3000
+    assert sum(r.lines for r in got) == len({(r[0], r[2]) for r in rows})
+    assert sum(r.passes for r in got) == len({(r[0], r[2]) for r in rows if r[6] == "1"})
+
+
 def test_declared_spans_of_any_length(spark):
     series = spark.createDataFrame([("a", -10 ** 9, 10 ** 9), ("b", 2011, 2009), ("c", None, 2010), ("d", 2010, 2010)], "series_id string, begin_year int, end_year int")
     got = {r[0]: tuple(r)[3:] for r in audits.metadata_span(series, _series(spark, a=[1.0] * 8, b=[1.0] * 8, c=[1.0] * 8)).collect()}

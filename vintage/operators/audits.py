@@ -14,6 +14,19 @@ class UnbalancedError(ValueError):
     """A refresh lost or invented rows."""
 
 
+def line_groups(lines: DataFrame) -> DataFrame:
+    """The landed lines of every publication in groups of up to 64 neighbours of a file: how many
+    rows they have, how many lines that is without repeats, and on how many a repeat passes the rules.
+
+    A line is a bit of its group's numbers, so the shuffle carries groups and not lines."""
+    typed = clean_lines(lines.select("version", "source_file", "line_no", *REQUIRED))
+    bit = F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("line_no", F.lit(64)).cast("int")), F.lit(1).cast("bigint"))
+    rows = typed.select("version", "source_file", F.shiftright("line_no", 6).alias("group"), bit.alias("line"),
+                        F.when(failed_drop_rules(typed).isNull(), bit).otherwise(0).alias("passing"))
+    return rows.groupBy("version", "source_file", "group").agg(
+        F.count("*").alias("copies"), F.bit_count(F.bit_or("line")).alias("lines"), F.bit_count(F.bit_or("passing")).alias("passes"))
+
+
 def reconcile(lines: DataFrame, rejected: DataFrame, snapshots: DataFrame, history: DataFrame) -> DataFrame:
     """Row counts of every publication in each layer, and whether they add up (``balanced``):
     every landed line is a repeat, rejected, collapsed into another of its key, or a snapshot
@@ -27,10 +40,7 @@ def reconcile(lines: DataFrame, rejected: DataFrame, snapshots: DataFrame, histo
         return rows.groupBy(F.col(version).alias("version")).agg(
             *[found.get(name, F.lit(0)).cast("bigint").alias(name) for name in names])
 
-    typed = clean_lines(lines.select("version", "source_file", "line_no", *REQUIRED))
-    each = typed.groupBy("version", "source_file", "line_no").agg(
-        F.count("*").alias("copies"), F.max(failed_drop_rules(typed).isNull()).alias("passes"))
-    layers = [counts(each, "version", landed_lines=F.sum("copies"), distinct_lines=F.count("*"), passing_lines=F.count_if("passes")),
+    layers = [counts(line_groups(lines), "version", landed_lines=F.sum("copies"), distinct_lines=F.sum("lines"), passing_lines=F.sum("passes")),
               counts(rejected, "version", rejected_lines=F.count("*")), counts(snapshots, "version", snapshot_rows=F.count("*")),
               counts(history, START, started=F.count("*")), counts(history.filter(F.col(END).isNotNull()), END, ended=F.count("*"))]
     stacked = layers[0]
