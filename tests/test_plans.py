@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vintage.operators import analytics as an
 from vintage.operators import observations as obs
 from vintage.operators import scd2
+from vintage.plans import history as hist
 from vintage.plans import observations as obs_plan
 from vintage.sources.tables import Tables
 
@@ -56,3 +57,14 @@ def test_population_join_broadcasts_the_yearly_side(spark, data_root):
     pop = spark.createDataFrame([(2019, 100)], "year int, population long")
     plan = plan_of(an.join_population(current, pop))
     assert "BroadcastHashJoin" in plan
+
+
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(obs, "LINES_PER_TASK", 5)
+    old, new = (dt.datetime(2025, month, 6, tzinfo=dt.timezone.utc) for month in (3, 6))
+    for years in (10, 40):
+        rows = [(v, "PRS1", str(2000 + y), "Q01", str(value), None) for y in range(years) for v, value in ((old, 9), (new, 1), (new, 2))]
+        lines = spark.createDataFrame(rows, "version timestamp, series_id string, year string, period string, value string, footnote_codes string")
+        current = hist.current_snapshot(lines)
+        assert current.rdd.getNumPartitions() == 2 * years / 5
+        assert sorted((r.year, r.value) for r in current.collect()) == [(2000 + y, 2.0) for y in range(years)]

@@ -22,6 +22,8 @@ REQUIRED = ["series_id", "year", "period", "value", "footnote_codes"]
 DEFAULT_AS_OF = dt.date(2026, 1, 10)
 QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
 ANNUAL_PERIOD = "Q05"
+#: Lines that one task sorts, at about 200 bytes each.
+LINES_PER_TASK = 500_000
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -64,6 +66,13 @@ def passing_lines(clean: DataFrame) -> DataFrame:
     return expect_or_drop(clean, drop_rules())
 
 
+def dealt_out(lines: DataFrame, count: int, keys: list[str]) -> DataFrame:
+    """Brings lines with equal ``keys`` together, in a number of tasks that grows with the
+    ``count`` of lines: larger tables make more tasks, not larger ones. What is then grouped by
+    these keys is sorted once and not shuffled again. Repeats of a key stay in one task."""
+    return lines.repartition(max(1, -(-count // LINES_PER_TASK)), *keys)
+
+
 def dedup_snapshot(passing: DataFrame, group: list[str]) -> DataFrame:
     """One row per ``group``: the greatest value (NaN above every number), then the
     greatest footnote (NULL lowest). Exact repeats collapse in the map-side partial
@@ -73,10 +82,13 @@ def dedup_snapshot(passing: DataFrame, group: list[str]) -> DataFrame:
         *group, F.col("_best.value").alias("value"), F.col("_best.footnote_codes").alias("footnote_codes"))
 
 
-def snapshot(lines: DataFrame, version_col: str = "version") -> DataFrame:
+def snapshot(lines: DataFrame, version_col: str = "version", count: int | None = None) -> DataFrame:
     """Typed, cleaned, deduplicated snapshot of every version, named by ``version_col``:
-    ``version, series_id, year, period, value, footnote_codes``."""
+    ``version, series_id, year, period, value, footnote_codes``. With the ``count`` of lines,
+    the tasks stay of one size however many lines there are."""
     passing = passing_lines(clean_lines(lines.select(version_col, *REQUIRED)))
+    if count is not None:
+        passing = dealt_out(passing, count, [version_col, *KEY])
     return dedup_snapshot(passing, [version_col, *KEY])
 
 

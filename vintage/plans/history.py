@@ -116,8 +116,9 @@ def refresh_history(spark: SparkSession, lines: DataFrame, root: str) -> History
 def current_snapshot(lines: DataFrame) -> DataFrame:
     """The open rows of the history without building it: the snapshot of the latest version
     that has passing lines. Only this version's lines are scanned in full."""
-    latest = obs.passing_lines(obs.clean_lines(lines.select("version", *obs.REQUIRED))).agg(F.max("version")).first()[0]
-    return without_validity(obs.snapshot(lines.filter(F.col("version") == F.lit(latest).cast("timestamp"))))
+    passing = obs.passing_lines(obs.clean_lines(lines.select("version", *obs.REQUIRED)))
+    latest, count = passing.groupBy("version").count().orderBy(F.desc("version")).first() or (None, 0)
+    return without_validity(obs.snapshot(lines.filter(F.col("version") == F.lit(latest).cast("timestamp")), count=count))
 
 
 def _run(spark: SparkSession, base_dir: str, label: str) -> HistoryRun:
