@@ -68,3 +68,14 @@ def test_more_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
         current = hist.current_snapshot(lines)
         assert current.rdd.getNumPartitions() == 2 * years / 5
         assert sorted((r.year, r.value) for r in current.collect()) == [(2000 + y, 2.0) for y in range(years)]
+
+
+def test_annual_averages_are_checked_in_tasks_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(obs, "LINES_PER_TASK", 5)
+    version = dt.datetime(2025, 6, 6, tzinfo=dt.timezone.utc)
+    for years in (3, 11):
+        rows = [(version, "PRS1", str(2000 + y), f"Q0{q}", str(q), None) for y in range(years) for q in range(1, 6)]
+        lines = spark.createDataFrame(rows, "version timestamp, series_id string, year string, period string, value string, footnote_codes string")
+        checked = an.annual_average_consistency(hist.current_snapshot(lines))
+        assert f", {years}), REPARTITION_BY_NUM" in plan_of(checked)
+        assert sorted(tuple(r) for r in checked.collect()) == [("PRS1", 2000 + y, 5.0, 2.5, 2.5) for y in range(years)]
