@@ -79,3 +79,15 @@ def test_annual_averages_are_checked_in_tasks_of_one_size(spark, monkeypatch):
         checked = an.annual_average_consistency(hist.current_snapshot(lines))
         assert f", {years}), REPARTITION_BY_NUM" in plan_of(checked)
         assert sorted(tuple(r) for r in checked.collect()) == [("PRS1", 2000 + y, 5.0, 2.5, 2.5) for y in range(years)]
+
+
+def test_bronze_lines_are_sorted_in_tasks_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(obs, "LINES_PER_TASK", 5)
+    version = dt.datetime(2025, 6, 6, tzinfo=dt.timezone.utc)
+    for count in (10, 40):
+        rows = [("a/1", "a", version, n, "PRS1", "2020", "Q01", str(n), None) for n in range(count)] * 2
+        lines = spark.createDataFrame(rows, "source_file string, source_object string, version timestamp, line_no int, series_id string, "
+                                            "year string, period string, value string, footnote_codes string")
+        bronze = obs_plan.latest_file_lines(lines)
+        assert bronze.rdd.getNumPartitions() == 2 * count / 5
+        assert sorted(r.line_no for r in bronze.collect()) == list(range(count))

@@ -48,7 +48,7 @@ def stage_snapshots(lines: DataFrame, tables: TableStore) -> tuple[DataFrame, li
     """Curate all versions in one pass and store them partitioned by version.
     Returns the stored snapshots and the sorted list of versions (one per publication)."""
     # Grouped by the partition column first, the rows leave the aggregation in the order the writer needs.
-    snaps = obs.snapshot(lines.withColumn(VERSION_ID, F.unix_micros("version")), VERSION_ID).select(
+    snaps = obs.snapshot(lines.withColumn(VERSION_ID, F.unix_micros("version")), VERSION_ID, lines.count()).select(
         F.timestamp_micros(VERSION_ID).alias("version"), *obs.KEY, *obs.TRACKED, VERSION_ID)
     stored = tables.write(snaps, "observation_snapshots", partition_by=[VERSION_ID])
     # The versions are the partition folders of the stored snapshots; no job is needed.

@@ -66,7 +66,8 @@ def _latest_version_lines(lines: DataFrame) -> DataFrame:
     landed twice collapses on (file, line)."""
     latest = lines.groupBy("source_object").agg(F.max("version").alias("version"))
     picked = lines.join(F.broadcast(latest), ["source_object", "version"])
-    return picked.dropDuplicates(["source_file", "line_no"])
+    line = ["source_file", "line_no"]
+    return obs.dealt_out(picked, lines.count(), line).dropDuplicates(line)
 
 
 def latest_file_lines(lines: DataFrame) -> DataFrame:
@@ -146,7 +147,9 @@ def curate_observation_snapshots(spark: SparkSession, base_dir: str, store: Tabl
     store = store or TableStore(spark, new_run_dir(spark, "snapshots"))
     lines = Tables(spark, base_dir).lines().select("version", *obs.REQUIRED)
     clean, observation = observe_rules(obs.clean_lines(lines), obs.all_rules(), "observation_rules")
-    out = store.write(obs.dedup_snapshot(obs.passing_lines(clean), ["version", *obs.KEY]), "observation_snapshots")
+    key = ["version", *obs.KEY]
+    dealt = obs.dealt_out(obs.passing_lines(clean), lines.count(), key)
+    out = store.write(obs.dedup_snapshot(dealt, key), "observation_snapshots")
     store.write(observed_report(spark, observation, obs.all_rules(), "observations"), "observation_expectations")
     return out
 
